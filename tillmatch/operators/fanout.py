@@ -47,3 +47,16 @@ def attach(rows: DataFrame, table: DataFrame, key_cols: Sequence[str], *,
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
     ).drop("_salts")
     return salted_rows.join(salted_table, keys + ["_salt"], how).drop("_salt")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, key_cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``key_cols`` where a null key equals a null key; keeps the left key columns."""
+    keys = list(key_cols)
+    renamed = right
+    for c in keys:
+        renamed = renamed.withColumnRenamed(c, f"_r_{c}")
+    cond = None
+    for c in keys:
+        part = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +44,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Workers then need no installed copy of this package to run its UDFs and
+    pandas functions; only numpy, pandas and pyarrow must be present.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
