@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 
@@ -76,3 +77,41 @@ def top1(pairs: DataFrame, key_cols: Sequence[str], order: Column,
     """
     best = F.min_by(F.struct(*[F.col(c) for c in payload]), order).alias("_best")
     return pairs.groupBy(*key_cols).agg(best).select(*key_cols, "_best.*")
+
+
+# Packed ordering ----------------------------------------------------------------------------------
+#
+# When every tie-break after the score is an ordering of catalog rows, the
+# catalog is ranked once and each pair's sort key becomes one long:
+# ``score tier << 32 | catalog rank``.  The best pair is then a plain ``min``
+# over longs, a fully code-generated aggregate with a map-side partial step.
+
+RANK_BITS = 32
+RANK_MASK = (1 << RANK_BITS) - 1
+
+
+def with_rank(catalog: DataFrame, *order: Column, out_col: str = "_rank") -> DataFrame:
+    """Number catalog rows from 0 by ``order`` (ascending, nulls last).
+
+    The catalog is a bounded dimension table, so one ordered pass over it is cheap.
+    """
+    keys = []
+    for c in order:
+        keys.extend([c.isNull(), c])
+    w = Window.orderBy(*keys)
+    return catalog.withColumn(out_col, (F.row_number().over(w) - 1).cast("long"))
+
+
+def pack(tier: Column, rank: Column) -> Column:
+    """One long that sorts by ``tier`` then ``rank``; both must be non-negative."""
+    return F.shiftleft(tier.cast("long"), RANK_BITS) + rank.cast("long")
+
+
+def best_packed(pairs: DataFrame, key_cols: Sequence[str], packed: Column) -> DataFrame:
+    """Per key: ``_tier`` and ``_rank`` of the pair with the smallest packed key."""
+    best = pairs.groupBy(*key_cols).agg(F.min(packed).alias("_p"))
+    return best.select(
+        *key_cols,
+        F.shiftright(F.col("_p"), RANK_BITS).alias("_tier"),
+        (F.col("_p").bitwiseAND(F.lit(RANK_MASK))).alias("_rank"),
+    )

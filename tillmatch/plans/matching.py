@@ -28,7 +28,9 @@ from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
 from tillmatch.functions.fuzzy import fuzzy_ratio
 from tillmatch.functions.tokens import common_token_count, significant_tokens, token_hit, word_tokens
-from tillmatch.operators.candidates import bounded_count, order_key, pair_with_catalog, spread_keys, top1
+from tillmatch.operators.candidates import (
+    best_packed, bounded_count, pack, pair_with_catalog, spread_keys, with_rank,
+)
 from tillmatch.operators.fanout import attach, join_null_safe
 from tillmatch.plans.prepare import prepare_catalog, tag_brand, text_features
 from tillmatch.session import cut_lineage
@@ -65,6 +67,8 @@ SIMILARITY_COLUMNS = [
 ]
 
 ALNUM = "clean_name_alphanum"
+# score tier that stands for a null distance; larger than any real one
+_NULL_TIER = 1 << 30
 FUZZY_KEY = [ALNUM, "possible_brand"]
 
 
@@ -124,97 +128,98 @@ class MatchRun:
 
     # nearest by edit distance -------------------------------------------------------------------
 
+    @cached_property
+    def ranked_catalog(self) -> DataFrame:
+        """Catalog rows numbered by the tie-break of both text searches: SKU text, then id."""
+        return cut_lineage(with_rank(self.catalog, F.col("clean_sku_alphanum"), F.col("sku_id")))
+
     @cached_property
     def edit_best(self) -> DataFrame:
         """Per cleaned alphanumeric name: the catalog row nearest by edit distance."""
         keys = self._keys([ALNUM])
-        cat = self.catalog.select("sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
-        pairs = pair_with_catalog(keys.select(ALNUM), cat, [ALNUM], self.cfg).withColumn(
-            "_d", F.levenshtein(F.col(ALNUM), F.col("clean_sku_alphanum")).cast("long")
-        )
-        best = top1(
-            pairs, [ALNUM],
-            order_key(F.col("_d"), F.col("clean_sku_alphanum"), F.col("sku_id")),
-            ["sku_id", "product_sku", "clean_sku", "clean_sku_alphanum", "_d"],
-        )
+        cat = self.ranked_catalog
+        pairs = pair_with_catalog(keys.select(ALNUM), cat.select("_rank", "clean_sku_alphanum"), [ALNUM], self.cfg)
+        # a null distance (SKU without usable text) sorts after every real one
+        dist = F.coalesce(F.levenshtein(F.col(ALNUM), F.col("clean_sku_alphanum")), F.lit(_NULL_TIER))
+        best = best_packed(pairs, [ALNUM], pack(dist, F.col("_rank")))
+        payload = cat.select("_rank", "sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
+        best = best.join(self._dim(payload), "_rank")
         return cut_lineage(best.select(
             ALNUM,
             F.col("product_sku").alias("result_sku_lev"),
             F.col("sku_id").alias("result_sku_id_lev"),
             F.col("clean_sku_alphanum").alias("result_clean_sku_lev"),
             F.col("clean_sku").alias("_clean_sku_lev"),
-            F.col("_d").alias("lev_dist_lev"),
+            F.when(F.col("_tier") < _NULL_TIER, F.col("_tier")).alias("lev_dist_lev"),
             common_token_count(F.col(ALNUM), F.col("clean_sku_alphanum")).alias("cnt_common_tokens_lev"),
             token_hit(F.col(ALNUM), F.col("clean_sku"), self.cfg).alias("is_name_token_present_in_sku_lev"),
         ))
 
     # best by fuzzy ratio ------------------------------------------------------------------------
 
-    def _fuzzy_candidates(self, keys: DataFrame) -> list[DataFrame]:
+    def _fuzzy_candidates(self, keys: DataFrame) -> list[tuple[DataFrame, bool, float | None]]:
+        """Candidate pairs in three disjoint groups of keys: ``(pairs, same_brand, min_ratio)``."""
         cfg = self.cfg
-        cat = self.catalog.select(
-            "sku_id", "product_sku", "brand", "clean_sku", "clean_sku_alphanum", "match_text"
-        )
-        n_keys_parts = [ALNUM, "possible_brand"]
+        cat = self.ranked_catalog.select("_rank", "brand", "match_text")
+        parts = [ALNUM, "possible_brand"]
         tagged = keys.where(F.col("possible_brand").isNotNull())
         untagged = keys.where(F.col("possible_brand").isNull())
         brands = cat.select(F.col("brand").alias("possible_brand")).where(F.col("possible_brand").isNotNull()).distinct()
 
         # tagged names: their brand's SKUs always exist and always rank first
-        own = spread_keys(tagged.join(self._dim(brands), "possible_brand", "left_semi"), n_keys_parts, 64, cfg)
+        own = spread_keys(tagged.join(self._dim(brands), "possible_brand", "left_semi"), parts, 64, cfg)
         same_brand = own.join(self._dim(cat), own.possible_brand == cat.brand).drop("brand")
 
         # tagged names whose brand has no SKU: any SKU with ratio at or above the cross-brand cutoff
         orphan = tagged.join(self._dim(brands), "possible_brand", "left_anti")
-        orphan_pairs = pair_with_catalog(orphan, cat, n_keys_parts, cfg).drop("brand")
+        orphan_pairs = pair_with_catalog(orphan, cat, parts, cfg).drop("brand")
 
         # untagged names: SKUs sharing a significant token with the name
-        name_tok = spread_keys(untagged, n_keys_parts, 64, cfg).select(
-            *n_keys_parts, F.explode(F.array_distinct(significant_tokens(F.col(ALNUM), cfg))).alias("_tok")
+        name_tok = spread_keys(untagged, parts, 64, cfg).select(
+            *parts, F.explode(F.array_distinct(significant_tokens(F.col(ALNUM), cfg))).alias("_tok")
         )
-        sku_tok = cat.select("sku_id", F.explode(F.array_distinct(word_tokens("match_text"))).alias("_tok"))
-        hit_ids = name_tok.join(self._dim(sku_tok), "_tok").select(*n_keys_parts, "sku_id").distinct()
-        hits = hit_ids.join(self._dim(cat), "sku_id").drop("brand")
+        sku_tok = cat.select("_rank", F.explode(F.array_distinct(word_tokens("match_text"))).alias("_tok"))
+        hit_ids = name_tok.join(self._dim(sku_tok), "_tok").select(*parts, "_rank").distinct()
+        hits = hit_ids.join(self._dim(cat), "_rank").drop("brand")
 
         # untagged names without any token hit: the whole catalog
         # (the brand of every untagged key is null, so the name text alone identifies it)
         rest = untagged.join(hit_ids.select(ALNUM).distinct(), ALNUM, "left_anti")
-        rest_pairs = pair_with_catalog(rest, cat, n_keys_parts, cfg).drop("brand")
+        rest_pairs = pair_with_catalog(rest, cat, parts, cfg).drop("brand")
 
-        return [
-            same_brand.withColumn("_same", F.lit(True)).withColumn("_min_ratio", F.lit(None).cast("double")),
-            orphan_pairs.withColumn("_same", F.lit(False)).withColumn("_min_ratio", F.lit(cfg.cross_brand_ratio)),
-            hits.withColumn("_same", F.lit(False)).withColumn("_min_ratio", F.lit(None).cast("double")),
-            rest_pairs.withColumn("_same", F.lit(False)).withColumn("_min_ratio", F.lit(None).cast("double")),
-        ]
+        return [(same_brand, True, None), (orphan_pairs, False, cfg.cross_brand_ratio),
+                (hits, False, None), (rest_pairs, False, None)]
 
     @cached_property
     def fuzzy_best(self) -> DataFrame:
         """Per (cleaned alphanumeric name, brand tag): the preferred SKU by brand, token hit and ratio."""
         keys = self._keys(FUZZY_KEY).select(*FUZZY_KEY)
         winners = []
-        for pairs in self._fuzzy_candidates(keys):
-            cols = [c for c in pairs.columns if c not in FUZZY_KEY]
-            scored = pairs.select(*FUZZY_KEY, *cols).withColumn(
-                "_ratio", fuzzy_ratio(F.col(ALNUM), F.col("match_text"))
-            ).withColumn("_hit", token_hit(F.col(ALNUM), F.col("match_text"), self.cfg))
-            scored = scored.where(F.col("_min_ratio").isNull() | (F.col("_ratio") >= F.col("_min_ratio")))
-            winners.append(top1(
-                scored, FUZZY_KEY,
-                order_key(~F.col("_same"), ~F.col("_hit"), -F.col("_ratio"), F.col("clean_sku_alphanum"),
-                          F.col("sku_id")),
-                ["sku_id", "product_sku", "clean_sku", "clean_sku_alphanum", "_ratio", "_hit"],
-            ))
+        for pairs, same, min_ratio in self._fuzzy_candidates(keys):
+            scored = pairs.withColumn("_ratio", fuzzy_ratio(F.col(ALNUM), F.col("match_text"))).withColumn(
+                "_hit", token_hit(F.col(ALNUM), F.col("match_text"), self.cfg)
+            )
+            if min_ratio is not None:
+                scored = scored.where(F.col("_ratio") >= min_ratio)
+            # tier: brand (0 same, 1 other), then hit (0 true, 1 false, 2 null), then 100 - ratio (101 null)
+            hit_code = F.when(F.col("_hit"), 0).when(~F.col("_hit"), 1).otherwise(2)
+            ratio_code = F.coalesce((F.lit(100.0) - F.col("_ratio")).cast("long"), F.lit(101))
+            tier = (F.lit(0 if same else 1) * 3 + hit_code) * 102 + ratio_code
+            winners.append(best_packed(scored, FUZZY_KEY, pack(tier, F.col("_rank"))))
         best = winners[0]
         for w in winners[1:]:
             best = best.unionByName(w)
+        payload = self.ranked_catalog.select("_rank", "sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
+        best = best.join(self._dim(payload), "_rank")
+        ratio_code = F.col("_tier") % 102
+        hit_code = F.floor(F.col("_tier") / 102) % 3
         return cut_lineage(best.select(
             *FUZZY_KEY,
             F.col("sku_id").alias("result_sku_id_fuzzy"),
             F.col("product_sku").alias("result_sku_fuzzy"),
             F.col("clean_sku_alphanum").alias("result_clean_sku_fuzzy"),
-            F.col("_ratio").alias("fuzzy_ratio"),
-            F.col("_hit").alias("is_token_hit"),
+            F.when(ratio_code <= 100, (F.lit(100) - ratio_code).cast("double")).alias("fuzzy_ratio"),
+            F.when(hit_code < 2, hit_code == 0).alias("is_token_hit"),
             F.levenshtein(F.col(ALNUM), F.col("clean_sku_alphanum")).cast("long").alias("lev_dist_fuzzy"),
             token_hit(F.col(ALNUM), F.col("clean_sku"), self.cfg).alias("is_name_token_present_in_sku_fuzzy"),
             common_token_count(F.col(ALNUM), F.col("clean_sku")).alias("cnt_common_tokens_fuzzy"),
@@ -223,23 +228,27 @@ class MatchRun:
     # best by compact-key similarity -------------------------------------------------------------
 
     @cached_property
-    def similarity_best(self) -> DataFrame:
-        """Per compact name key: the catalog row nearest by edit distance between compact keys."""
-        keys = self._keys(["_key5"])
+    def similarity_catalog(self) -> DataFrame:
+        """Catalog rows with text, their compact keys, numbered by id (the tie-break)."""
         cat = self.raw_catalog.where(F.col("product_sku").isNotNull()).select(
             F.col("sku_id").cast("long").alias("sku_id"), "product_sku", "brand", "sku_type", "formula",
             T.compact_key("product_sku").alias("_sku_key"),
             F.length("product_sku").alias("_raw_len"),
         )
-        pairs = pair_with_catalog(keys.select("_key5"), cat, ["_key5"], self.cfg).withColumn(
-            "_d", F.levenshtein(F.col("_key5"), F.col("_sku_key"))
-        )
-        best = top1(pairs, ["_key5"], order_key(F.col("_d"), F.col("sku_id")),
-                    ["product_sku", "_sku_key", "brand", "sku_type", "formula", "_d", "_raw_len"])
+        return cut_lineage(with_rank(cat, F.col("sku_id")))
+
+    @cached_property
+    def similarity_best(self) -> DataFrame:
+        """Per compact name key: the catalog row nearest by edit distance between compact keys."""
+        keys = self._keys(["_key5"])
+        cat = self.similarity_catalog
+        pairs = pair_with_catalog(keys.select("_key5"), cat.select("_rank", "_sku_key"), ["_key5"], self.cfg)
+        best = best_packed(pairs, ["_key5"], pack(F.levenshtein(F.col("_key5"), F.col("_sku_key")), F.col("_rank")))
+        best = best.join(self._dim(cat), "_rank")
         longest = F.greatest(F.length("_key5"), F.col("_raw_len"))
         return cut_lineage(best.select(
             "_key5",
-            (F.lit(1.0) - F.try_divide(F.col("_d").cast("double"), longest.cast("double"))).alias("string_similarity"),
+            (F.lit(1.0) - F.try_divide(F.col("_tier").cast("double"), longest.cast("double"))).alias("string_similarity"),
             F.col("product_sku").alias("Best_A_strings_raw"),
             F.col("_sku_key").alias("Best_A_strings"),
             F.col("brand").alias("Best_A_Brand"),
