@@ -325,8 +325,3 @@ def match_evidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_by_similarity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return MatchRun.from_tables(spark, base_dir).best_by_similarity()
-
-
-def acceptance_rule_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = MatchRun.from_tables(spark, base_dir).match_evidence()
-    return ev.select("product_id", acceptance_flag().alias("accepted"))
