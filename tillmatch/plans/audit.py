@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
+from tillmatch.functions import text_sql as S
 from tillmatch.functions.fuzzy import partial_ratio
 from tillmatch.functions.tokens import significant_tokens, word_tokens
 from tillmatch.operators.fanout import attach, join_null_safe
@@ -319,3 +320,65 @@ def highest_k_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pair_partial_ratio_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair_partial_ratio(MatchRun.from_tables(spark, base_dir))
+
+
+# Reference SQL (DuckDB, over the input tables) -------------------------------------------------
+
+_NAMES = S.prepared_names_sql()
+_CATALOG = S.prepared_catalog_sql()
+
+NAME_COUNTS_SQL = f"""
+SELECT clean_name, count(*) AS n FROM ({_NAMES}) WHERE clean_name IS NOT NULL GROUP BY clean_name
+"""
+
+RARE_SHORT_NAMES_SQL = f"""
+SELECT clean_name FROM ({NAME_COUNTS_SQL}) WHERE n = 1 AND length(clean_name) <= 2 ORDER BY clean_name
+"""
+
+TOKEN_COUNTS_SQL = f"""
+SELECT token, count(*) AS n
+FROM (SELECT unnest(string_split(clean_name, ' ')) AS token FROM ({_NAMES}) WHERE clean_name IS NOT NULL)
+WHERE regexp_full_match(token, '\\p{{L}}{{3,}}')
+GROUP BY token ORDER BY n DESC, token ASC LIMIT 20
+"""
+
+BRAND_TAG_COVERAGE_SQL = f"""
+SELECT possible_brand, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ({_NAMES}) GROUP BY possible_brand
+"""
+
+SPECIAL_CHAR_ROWS_SQL = f"""
+SELECT product_id, product_name FROM ({_NAMES}) WHERE NOT is_name_only_alphanum
+"""
+
+DISTINCT_BRANDS_SQL = f"""
+SELECT c.brand, coalesce(p.has_pattern, false) AS has_pattern, c.n_skus
+FROM (SELECT brand, count(*) AS n_skus FROM ({_CATALOG}) WHERE brand IS NOT NULL GROUP BY brand) c
+LEFT JOIN (SELECT DISTINCT brand, true AS has_pattern FROM brand_aliases WHERE pattern IS NOT NULL) p USING (brand)
+"""
+
+CATALOG_DUPLICATE_TEXTS_SQL = f"""
+SELECT product_sku, count(*) AS n_rows, count(DISTINCT brand) AS n_brands, min(sku_id) AS first_sku_id
+FROM ({_CATALOG}) WHERE product_sku IS NOT NULL GROUP BY product_sku HAVING count(*) >= 2
+"""
+
+BRAND_TOKEN_TABLE_SQL = """
+SELECT DISTINCT brand, common_token FROM (
+    SELECT brand, unnest(list_filter(coalesce(tokens, []), lambda t: t IS NOT NULL)) AS common_token
+    FROM brand_aliases WHERE brand IS NOT NULL
+    UNION ALL
+    SELECT brand, brand FROM brand_aliases WHERE brand IS NOT NULL
+)
+"""
+
+TOKEN_OVERLAP_JOIN_SQL = f"""
+SELECT DISTINCT n.clean_name, c.clean_sku
+FROM (SELECT DISTINCT clean_name FROM ({_NAMES}) WHERE clean_name IS NOT NULL) n,
+     (SELECT DISTINCT clean_sku FROM ({_CATALOG}) WHERE clean_sku IS NOT NULL) c
+WHERE list_has_any({S.significant_tokens_sql('n.clean_name')}, {S.word_tokens_sql('c.clean_sku')})
+"""
+
+UNMATCHED_NAMES_SQL = f"""
+SELECT product_id, product_name, clean_name FROM ({_NAMES})
+WHERE clean_name IS NULL OR clean_name NOT IN (SELECT clean_name FROM ({TOKEN_OVERLAP_JOIN_SQL}))
+"""

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
+from tillmatch.functions import text_sql as S
 from tillmatch.functions.fuzzy import fuzzy_ratio
 from tillmatch.functions.tokens import common_token_count, significant_tokens, token_hit, word_tokens
 from tillmatch.operators.candidates import (
@@ -325,3 +326,29 @@ def match_evidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_by_similarity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return MatchRun.from_tables(spark, base_dir).best_by_similarity()
+
+
+# Reference SQL (DuckDB, over the input tables) -------------------------------------------------
+#
+# The plain plan: every distinct cleaned name against every catalog row, then a
+# ranked top-1 per name.  It checks the packed ranking and the fan-out above.
+
+NEAREST_BY_EDIT_SQL = f"""
+WITH n AS ({S.prepared_names_sql()}),
+c AS ({S.prepared_catalog_sql()}),
+k AS (SELECT DISTINCT clean_name_alphanum FROM n WHERE clean_name_alphanum IS NOT NULL),
+scored AS (
+    SELECT k.clean_name_alphanum, c.sku_id, c.product_sku, c.clean_sku_alphanum,
+           levenshtein(k.clean_name_alphanum, c.clean_sku_alphanum) AS d,
+           row_number() OVER (PARTITION BY k.clean_name_alphanum
+                              ORDER BY levenshtein(k.clean_name_alphanum, c.clean_sku_alphanum) ASC NULLS LAST,
+                                       c.clean_sku_alphanum ASC NULLS LAST, c.sku_id) AS rn
+    FROM k CROSS JOIN c
+)
+SELECT n.product_id, n.product_name, b.product_sku AS result_sku_lev, b.sku_id AS result_sku_id_lev,
+       n.possible_brand, n.is_name_only_alphanum, n.is_name_only_alphabet, n.clean_name_non_formula,
+       n.clean_name_formula, n.clean_name_alphanum, n.clean_name, b.clean_sku_alphanum AS result_clean_sku_lev,
+       CAST(b.d AS BIGINT) AS lev_dist_lev,
+       CAST({S.common_tokens_sql('n.clean_name_alphanum', 'b.clean_sku_alphanum')} AS BIGINT) AS cnt_common_tokens_lev
+FROM n JOIN (SELECT * FROM scored WHERE rn = 1) b USING (clean_name_alphanum)
+"""

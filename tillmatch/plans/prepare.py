@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
+from tillmatch.functions import text_sql as S
 from tillmatch.operators.patterns import last_matching_label
 from tillmatch.sources.tables import Tables
 
@@ -129,3 +130,31 @@ def prepare_names_coarse_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rewrite_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rewrite_names(Tables(spark, base_dir).pos_names(["line_id", "product_name"]))
+
+
+# Reference SQL (DuckDB, over the input tables) -------------------------------------------------
+
+PREPARED_NAMES_SQL = S.prepared_names_sql()
+
+PREPARED_CATALOG_SQL = S.prepared_catalog_sql()
+
+COARSE_NAMES_SQL = f"""
+SELECT f.*, (
+    SELECT max(p.brand) FROM brand_aliases p
+    WHERE p.pattern IS NOT NULL
+      AND p.brand IN (SELECT {S.brand_sql('brand')} FROM catalog_skus WHERE brand IS NOT NULL)
+      AND regexp_matches(replace(f.clean_name, ' ', ''), p.pattern)
+) AS possible_brand
+FROM (
+    SELECT CAST(line_id AS BIGINT) AS product_id, product_name, {S.clean_coarse_sql('product_name')} AS clean_name,
+           {S.formula_sql(S.clean_coarse_sql('product_name'))} AS clean_name_formula
+    FROM pos_names WHERE product_name IS NOT NULL
+) f
+"""
+
+REWRITTEN_NAMES_SQL = f"""
+SELECT CAST(line_id AS BIGINT) AS product_id,
+       regexp_replace(regexp_replace(product_name, '([.,\\-()])', ' \\1 ', 'g'), '(\\p{{Nd}}{{2}})', '\\1 ', 'g')
+           AS rewritten
+FROM pos_names WHERE product_name IS NOT NULL
+"""

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
+from tillmatch.functions import text_sql as S
 from tillmatch.operators.candidates import bounded_count
 from tillmatch.operators.fanout import attach
 from tillmatch.plans.resolve import OTHERS, Resolver
@@ -164,3 +165,46 @@ def brand_region_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     deduped = dedupe_redelivered_uploads(t.pos_names(), t.uploads())
     return brand_region_share(Resolver.from_tables(spark, base_dir), deduped, t.outlets())
+
+
+# Reference SQL (DuckDB, over the input tables) -------------------------------------------------
+
+ROW_IDS_SQL = """
+SELECT CAST(p.line_id AS BIGINT) AS line_id,
+       CAST(row_number() OVER (ORDER BY u.received_at ASC NULLS LAST, p.upload_id, p.sheet_row, p.line_id) - 1
+            AS BIGINT) AS product_id
+FROM pos_names p LEFT JOIN (SELECT upload_id, min(received_at) AS received_at FROM upload_files GROUP BY upload_id) u
+USING (upload_id)
+"""
+
+LATEST_DELIVERY_LINES_SQL = """
+SELECT line_id, upload_id, sheet_row, product_name, outlet_code, qty, sold_at, loaded_at FROM pos_names
+WHERE upload_id IN (
+    SELECT upload_id FROM upload_files
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, upload_id DESC) = 1
+)
+"""
+
+UPLOAD_ROW_CHECK_SQL = """
+SELECT CAST(coalesce(d.upload_id, l.upload_id) AS BIGINT) AS upload_id, CAST(d.declared_rows AS BIGINT) AS declared_rows,
+       CAST(coalesce(l.loaded_rows, 0) AS BIGINT) AS loaded_rows, CAST(coalesce(l.null_names, 0) AS BIGINT) AS null_names,
+       CASE WHEN d.upload_id IS NULL THEN 'unknown_upload'
+            WHEN d.declared_rows IS NULL THEN 'undeclared'
+            WHEN d.declared_rows = coalesce(l.loaded_rows, 0) THEN 'ok'
+            ELSE 'mismatch' END AS status
+FROM (SELECT upload_id, max(declared_rows) AS declared_rows FROM upload_files GROUP BY upload_id) d
+FULL OUTER JOIN (SELECT upload_id, count(*) AS loaded_rows, count(*) FILTER (WHERE product_name IS NULL) AS null_names
+                 FROM pos_names GROUP BY upload_id) l
+ON d.upload_id = l.upload_id
+"""
+
+QUARANTINE_SQL = f"""
+SELECT CAST(line_id AS BIGINT) AS line_id, reason FROM (
+    SELECT line_id,
+           CASE WHEN upload_id NOT IN (SELECT upload_id FROM upload_files) THEN 'unknown_upload'
+                WHEN product_name IS NULL THEN 'null_name'
+                WHEN {S.alnum_sql(S.clean_sql('product_name'))} IS NULL THEN 'empty_clean'
+                WHEN length(product_name) > 200 THEN 'too_long' END AS reason
+    FROM pos_names
+) WHERE reason IS NOT NULL
+"""
