@@ -97,6 +97,14 @@ class MatchRun:
         t = Tables(spark, base_dir)
         return cls(t.pos_names(["line_id", "product_name"]), t.catalog(), t.brand_aliases(), t.deny_terms(), cfg)
 
+    _CATALOG_PROPERTIES = ("catalog", "catalog_rows", "ranked_catalog", "similarity_catalog")
+
+    def share_catalog(self, other: "MatchRun") -> None:
+        """Reuse the catalog tables ``other`` has already prepared (same catalog and settings)."""
+        for name in self._CATALOG_PROPERTIES:
+            if name in other.__dict__:
+                self.__dict__[name] = other.__dict__[name]
+
     # distinct names and the prepared catalog ----------------------------------------------------
 
     @cached_property
