@@ -30,7 +30,7 @@ from tillmatch.functions import text_sql as S
 from tillmatch.functions.fuzzy import fuzzy_ratio
 from tillmatch.functions.tokens import common_token_count, significant_tokens, token_hit, word_tokens
 from tillmatch.operators.candidates import (
-    best_packed, bounded_count, pack, pair_with_catalog, spread_keys, with_rank,
+    best_packed, bounded_count, nearest_by_edit_distance, pack, pair_with_catalog, spread_keys, with_rank,
 )
 from tillmatch.operators.fanout import attach, join_null_safe
 from tillmatch.plans.prepare import prepare_catalog, tag_brand, text_features
@@ -68,8 +68,6 @@ SIMILARITY_COLUMNS = [
 ]
 
 ALNUM = "clean_name_alphanum"
-# score tier that stands for a null distance; larger than any real one
-_NULL_TIER = 1 << 30
 FUZZY_KEY = [ALNUM, "possible_brand"]
 
 
@@ -145,12 +143,18 @@ class MatchRun:
     @cached_property
     def edit_best(self) -> DataFrame:
         """Per cleaned alphanumeric name: the catalog row nearest by edit distance."""
-        keys = self._keys([ALNUM])
+        keys = self._keys([ALNUM]).select(ALNUM)
         cat = self.ranked_catalog
-        pairs = pair_with_catalog(keys.select(ALNUM), cat.select("_rank", "clean_sku_alphanum"), [ALNUM], self.cfg)
-        # a null distance (SKU without usable text) sorts after every real one
-        dist = F.coalesce(F.levenshtein(F.col(ALNUM), F.col("clean_sku_alphanum")), F.lit(_NULL_TIER))
-        best = best_packed(pairs, [ALNUM], pack(dist, F.col("_rank")))
+        texts = cat.where(F.col("clean_sku_alphanum").isNotNull()).select("_rank", "clean_sku_alphanum")
+        best = nearest_by_edit_distance(keys, ALNUM, texts, "clean_sku_alphanum", self.cfg,
+                                        broadcast_catalog=self.catalog_rows <= self.cfg.broadcast_max_rows)
+        # names without a scored pair (a catalog without any usable text) get the first row by
+        # rank and a null distance, as null distances sort last
+        first_rank = cat.agg(F.min("_rank")).first()[0]
+        if first_rank is not None:
+            fallback = keys.join(best.select(ALNUM), ALNUM, "left_anti").select(
+                ALNUM, F.lit(None).cast("long").alias("_tier"), F.lit(first_rank).cast("long").alias("_rank"))
+            best = best.unionByName(fallback)
         payload = cat.select("_rank", "sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
         best = best.join(self._dim(payload), "_rank")
         return cut_lineage(best.select(
@@ -159,7 +163,7 @@ class MatchRun:
             F.col("sku_id").alias("result_sku_id_lev"),
             F.col("clean_sku_alphanum").alias("result_clean_sku_lev"),
             F.col("clean_sku").alias("_clean_sku_lev"),
-            F.when(F.col("_tier") < _NULL_TIER, F.col("_tier")).alias("lev_dist_lev"),
+            F.col("_tier").alias("lev_dist_lev"),
             common_token_count(F.col(ALNUM), F.col("clean_sku_alphanum")).alias("cnt_common_tokens_lev"),
             token_hit(F.col(ALNUM), F.col("clean_sku"), self.cfg).alias("is_name_token_present_in_sku_lev"),
         ))
@@ -249,10 +253,10 @@ class MatchRun:
     @cached_property
     def similarity_best(self) -> DataFrame:
         """Per compact name key: the catalog row nearest by edit distance between compact keys."""
-        keys = self._keys(["_key5"])
+        keys = self._keys(["_key5"]).select("_key5")
         cat = self.similarity_catalog
-        pairs = pair_with_catalog(keys.select("_key5"), cat.select("_rank", "_sku_key"), ["_key5"], self.cfg)
-        best = best_packed(pairs, ["_key5"], pack(F.levenshtein(F.col("_key5"), F.col("_sku_key")), F.col("_rank")))
+        best = nearest_by_edit_distance(keys, "_key5", cat.select("_rank", "_sku_key"), "_sku_key", self.cfg,
+                                        broadcast_catalog=self.catalog_rows <= self.cfg.broadcast_max_rows)
         best = best.join(self._dim(cat), "_rank")
         longest = F.greatest(F.length("_key5"), F.col("_raw_len"))
         return cut_lineage(best.select(
