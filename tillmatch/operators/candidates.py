@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
-from tillmatch.session import cut_lineage
 
 
 def bounded_count(df: DataFrame, limit: int) -> int:
@@ -116,52 +115,3 @@ def best_packed(pairs: DataFrame, key_cols: Sequence[str], packed: Column) -> Da
         F.shiftright(F.col("_p"), RANK_BITS).alias("_tier"),
         (F.col("_p").bitwiseAND(F.lit(RANK_MASK))).alias("_rank"),
     )
-
-
-# Nearest text by edit distance --------------------------------------------------------------------
-#
-# The exact nearest catalog text needs every pair, but most pairs can be ruled
-# out cheaply.  A first pass scores each key only against a few catalog texts:
-# those with the same leading characters, or, for a key without such a
-# partner, those sharing a word of three or more characters.  The smallest of
-# those distances, ``_u``, bounds the true minimum from above.  The full pass
-# then keeps a pair only when the length difference (a lower bound of the
-# distance) is within ``_u`` and runs the banded distance that stops at
-# ``_u``.  A key without any partner in the first pass is scored against every
-# text without a band, so the result is always exact, ties included (a pair at
-# distance ``_u`` is kept).
-
-
-def _words(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(text, " "), lambda t: F.length(t) >= 3))
-
-
-def nearest_by_edit_distance(keys: DataFrame, key_col: str, catalog: DataFrame, text_col: str,
-                             cfg: MatchConfig = DEFAULT_CONFIG, prefix_len: int = 4,
-                             broadcast_catalog: bool = True) -> DataFrame:
-    """Per key: ``_tier`` (distance) and ``_rank`` of the nearest catalog row, ties to the smaller rank.
-
-    ``catalog`` holds ``_rank`` and a non-null ``text_col``; ``keys`` holds
-    distinct non-null keys.
-    """
-    dim = F.broadcast if broadcast_catalog else (lambda df: df)
-    cat = catalog.select(
-        "_rank", F.col(text_col).alias("_text"),
-        F.substring(text_col, 1, prefix_len).alias("_pre"), F.length(text_col).alias("_tlen"),
-    )
-    k = keys.select(key_col).withColumn("_pre", F.substring(key_col, 1, prefix_len))
-    dist = F.levenshtein(F.col(key_col), F.col("_text")).alias("_d")
-    by_prefix = k.join(dim(cat.select("_pre", "_text")), "_pre").select(key_col, dist)
-    bound = by_prefix.groupBy(key_col).agg(F.min("_d").alias("_u"))
-    lonely = k.join(bound, key_col, "left_anti")
-    words = cat.select("_text", F.explode(_words(F.col("_text"))).alias("_w"))
-    by_word = lonely.select(key_col, F.explode(_words(F.col(key_col))).alias("_w")).join(dim(words), "_w")
-    bound = bound.unionByName(by_word.select(key_col, dist).groupBy(key_col).agg(F.min("_d").alias("_u")))
-    bounded = cut_lineage(k.join(bound, key_col, "left").select(key_col, "_u", F.length(key_col).alias("_klen")))
-    pairs = pair_with_catalog(bounded, cat.select("_rank", "_text", "_tlen"), [key_col], cfg)
-    u = F.col("_u")
-    kept = pairs.where(u.isNull() | (F.abs(F.col("_klen") - F.col("_tlen")) <= u))
-    banded = F.when(u.isNull(), F.levenshtein(F.col(key_col), F.col("_text"))).otherwise(
-        F.expr(f"levenshtein(`{key_col}`, _text, _u)"))
-    scored = kept.select(key_col, "_rank", banded.alias("_d")).where(F.col("_d") >= 0)
-    return best_packed(scored, [key_col], pack(F.col("_d"), F.col("_rank")))
