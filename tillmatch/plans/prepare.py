@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
 from tillmatch.functions import text_sql as S
+from tillmatch.operators.fanout import attach
 from tillmatch.operators.patterns import last_matching_label
+from tillmatch.session import cut_lineage
 from tillmatch.sources.tables import Tables
 
 NAME_COLUMNS = [
@@ -69,14 +71,38 @@ def tag_brand(df: DataFrame, clean_col: str, brand_aliases: DataFrame, catalog:
     return last_matching_label(keyed, "_brand_key", patterns, "brand", "pattern", out_col, cfg).drop("_brand_key")
 
 
-def prepare_names(pos_names: DataFrame, catalog: DataFrame, brand_aliases: DataFrame,
-                  cfg: MatchConfig = DEFAULT_CONFIG, id_col: str = "line_id") -> DataFrame:
-    """Nine-column feature table: one row per name row with a non-null name."""
-    rows = pos_names.where(F.col("product_name").isNotNull()).select(
+def name_rows(pos_names: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """``product_id, product_name`` of every line with a non-null name."""
+    return pos_names.where(F.col("product_name").isNotNull()).select(
         F.col(id_col).cast("long").alias("product_id"), "product_name"
     )
-    feats = text_features(rows, "product_name", "name")
-    return tag_brand(feats, "clean_name", brand_aliases, catalog, cfg).select(*NAME_COLUMNS)
+
+
+def per_name(rows: DataFrame, build, cfg: MatchConfig = DEFAULT_CONFIG, how: str = "inner") -> DataFrame:
+    """Run ``build`` once per distinct raw name and attach its columns to every line.
+
+    Lines are first counted per raw name (``_n``), with a map-side partial
+    count, so a name held by a third of all lines costs one partial row per
+    task; the per-name table is cut from its lineage before the join, so its
+    size check and the join read it once.
+    """
+    groups = rows.groupBy("product_name").agg(F.count(F.lit(1)).alias("_n"))
+    table = cut_lineage(build(groups))
+    return attach(rows, table, ["product_name"], count_col="_n", salt_by=["product_id"], how=how, cfg=cfg)
+
+
+def prepare_names(pos_names: DataFrame, catalog: DataFrame, brand_aliases: DataFrame,
+                  cfg: MatchConfig = DEFAULT_CONFIG, id_col: str = "line_id") -> DataFrame:
+    """Nine-column feature table: one row per name row with a non-null name.
+
+    Features depend on the raw name alone, so they are computed once per
+    distinct name and attached to the lines.
+    """
+    def build(groups: DataFrame) -> DataFrame:
+        feats = text_features(groups, "product_name", "name")
+        return tag_brand(feats, "clean_name", brand_aliases, catalog, cfg)
+
+    return per_name(name_rows(pos_names, id_col), build, cfg).select(*NAME_COLUMNS)
 
 
 def prepare_catalog(catalog: DataFrame) -> DataFrame:
@@ -94,14 +120,14 @@ def prepare_catalog(catalog: DataFrame) -> DataFrame:
 def prepare_names_coarse(pos_names: DataFrame, catalog: DataFrame, brand_aliases: DataFrame,
                          cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Alternative cleaning with the coarse rule list: cleaned text, formula and brand."""
-    rows = pos_names.where(F.col("product_name").isNotNull()).select(
-        F.col("line_id").cast("long").alias("product_id"), "product_name"
-    )
-    feats = rows.withColumn("clean_name", T.clean_text_coarse("product_name")).withColumn(
-        "clean_name_formula", T.extract_formula("clean_name")
-    )
-    tagged = tag_brand(feats, "clean_name", brand_aliases, catalog, cfg)
-    return tagged.select("product_id", "product_name", "clean_name", "clean_name_formula", "possible_brand")
+    def build(groups: DataFrame) -> DataFrame:
+        feats = groups.withColumn("clean_name", T.clean_text_coarse("product_name")).withColumn(
+            "clean_name_formula", T.extract_formula("clean_name")
+        )
+        return tag_brand(feats, "clean_name", brand_aliases, catalog, cfg)
+
+    return per_name(name_rows(pos_names), build, cfg).select(
+        "product_id", "product_name", "clean_name", "clean_name_formula", "possible_brand")
 
 
 def rewrite_names(pos_names: DataFrame, rules: Sequence[tuple[str, str]] = T.DEFAULT_REWRITE_RULES) -> DataFrame:
