@@ -1,0 +1,50 @@
+"""The bit-parallel edit distance equals a textbook table and Spark's built-in levenshtein."""
+
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from tillmatch.functions.edit import edit_distance, edit_distance_arrays
+
+
+def edit_table(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i] + [0] * len(b)
+        for j, cb in enumerate(b, 1):
+            cur[j] = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb))
+        prev = cur
+    return prev[-1]
+
+
+# short alphabets make matches common; accented, symbol and astral characters test the UTF-8 decoding
+TEXT = st.text(alphabet="ab c1é€𝔸", max_size=90)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=40))
+def test_batch_equals_table(pairs):
+    a = pa.array([x for x, _ in pairs])
+    b = pa.array([y for _, y in pairs])
+    got = edit_distance_arrays(a, b).to_pylist()
+    want = [edit_table(x, y) if min(len(x), len(y)) <= 64 else None for x, y in pairs]
+    assert got == want
+
+
+def test_sliced_arrays_and_nulls():
+    a = pa.array(["kitten", None, "flaw", "", "abc", "x" * 70])
+    b = pa.array(["sitting", "lawn", None, "abc", "", "y" * 80])
+    assert edit_distance_arrays(a[1:], b[1:]).to_pylist() == [None, None, 3, 3, None]
+    assert edit_distance_arrays(a, b).to_pylist()[0] == 3
+
+
+def test_equals_builtin_in_spark(spark):
+    rows = [
+        ("urea 50 kg", "urea prill 50 kg"), ("npk 16x16x16", "npk phonska 15x15x15"), ("", "za"),
+        (None, "za"), ("za", None), ("ĉapelo ﾃｽﾄ", "capelo test"), ("a" * 70, "a" * 65 + "b" * 10),
+        ("pupuk " * 40, "pupuk kcl 50 kg"), ("same", "same"),
+    ]
+    df = spark.createDataFrame(rows, "a string, b string").repartition(3)
+    got = df.select(edit_distance("a", "b").alias("mine"), F.levenshtein("a", "b").alias("builtin")).collect()
+    assert all(r.mine == r.builtin for r in got)

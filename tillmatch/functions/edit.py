@@ -1,0 +1,58 @@
+"""Edit (Levenshtein) distance for the pair searches, as an Arrow UDF.
+
+Spark's built-in ``levenshtein`` fills the dynamic-programming table cell by
+cell, so one pair costs ``len(a) * len(b)`` steps: a name of a few thousand
+characters against a catalog of SKU texts is hundreds of millions of cells.
+The bit-parallel algorithm of Myers (1999), in the edit-distance form of
+Hyyrö (2001), keeps a whole column of that table in one 64-bit word when the
+shorter text has at most 64 characters; each character of the longer text
+then costs a dozen word operations, and numpy applies each of them to every
+pair of an Arrow batch at once (``tillmatch.functions.bitparallel``).
+
+``edit_distance`` counts code points like the built-in and hands the rare pair
+whose texts are both longer than one word to the built-in, so it returns
+exactly what ``levenshtein`` returns for every pair.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from tillmatch.functions.bitparallel import WORD, PairBatch, edit_scan
+from tillmatch.session import ship_by_value
+
+ship_by_value(__name__)
+
+
+def edit_distance_arrays(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Edit distance of each pair of two string arrays.
+
+    Null where either side is null or where both texts exceed one word.
+    """
+    batch = PairBatch.of(a, b)
+    out = batch.t_len.astype(np.int64)
+    run = batch.word_pairs()
+    if len(run):
+        out[run] = edit_scan(batch, run)
+    null = batch.null | (batch.p_len > WORD)
+    return pa.array(out.astype(np.int32), type=pa.int32(), mask=null)
+
+
+@F.arrow_udf(IntegerType())
+def _edit_udf(a: pa.Array, b: pa.Array) -> pa.Array:
+    return edit_distance_arrays(a, b)
+
+
+def edit_distance(a: Column | str, b: Column | str) -> Column:
+    """Levenshtein distance in code points; null if either side is null.
+
+    Same values as ``F.levenshtein``; pairs whose texts are both longer than
+    64 characters are left to the built-in.
+    """
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    return F.coalesce(_edit_udf(a, b), F.levenshtein(a, b))

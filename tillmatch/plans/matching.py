@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
 from tillmatch.functions import text_sql as S
+from tillmatch.functions.bitparallel import WORD
+from tillmatch.functions.edit import edit_distance
 from tillmatch.functions.fuzzy import fuzzy_ratio
 from tillmatch.functions.tokens import common_token_count, significant_tokens, token_hit, word_tokens
 from tillmatch.operators.candidates import (
@@ -142,15 +144,32 @@ class MatchRun:
         """Catalog rows numbered by the tie-break of both text searches: SKU text, then id."""
         return cut_lineage(with_rank(self.catalog, F.col("clean_sku_alphanum"), F.col("sku_id")))
 
+    def _nearest(self, keys: DataFrame, key_col: str, cat: DataFrame, cat_col: str) -> DataFrame:
+        """Per key: ``_tier`` (edit distance) and ``_rank`` of its nearest catalog text.
+
+        Catalog rows are numbered by their tie-break in ``_rank``.  Only distinct
+        catalog texts are scored, each with its smallest rank: equal texts are
+        equally far from every key, so the winner is unchanged.  Keys of up to
+        one machine word use the built-in ``levenshtein``; longer keys use the
+        bit-parallel distance, which costs one step per character of the key
+        instead of one per cell of the table.  A null distance (no usable
+        text) sorts after every real one.
+        """
+        texts = cat.groupBy(cat_col).agg(F.min("_rank").alias("_rank"))
+        long_key = F.length(key_col) > WORD
+        winners = []
+        for part, distance in ((keys.where(~long_key), F.levenshtein), (keys.where(long_key), edit_distance)):
+            pairs = pair_with_catalog(part.select(key_col), texts, [key_col], self.cfg)
+            dist = F.coalesce(distance(F.col(key_col), F.col(cat_col)), F.lit(_NULL_TIER))
+            winners.append(best_packed(pairs, [key_col], pack(dist, F.col("_rank"))))
+        return winners[0].unionByName(winners[1])
+
     @cached_property
     def edit_best(self) -> DataFrame:
         """Per cleaned alphanumeric name: the catalog row nearest by edit distance."""
-        keys = self._keys([ALNUM])
         cat = self.ranked_catalog
-        pairs = pair_with_catalog(keys.select(ALNUM), cat.select("_rank", "clean_sku_alphanum"), [ALNUM], self.cfg)
-        # a null distance (SKU without usable text) sorts after every real one
-        dist = F.coalesce(F.levenshtein(F.col(ALNUM), F.col("clean_sku_alphanum")), F.lit(_NULL_TIER))
-        best = best_packed(pairs, [ALNUM], pack(dist, F.col("_rank")))
+        texts = cat.select("_rank", "clean_sku_alphanum")
+        best = self._nearest(self._keys([ALNUM]), ALNUM, texts, "clean_sku_alphanum")
         payload = cat.select("_rank", "sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
         best = best.join(self._dim(payload), "_rank")
         return cut_lineage(best.select(
@@ -169,7 +188,8 @@ class MatchRun:
     def _fuzzy_candidates(self, keys: DataFrame) -> list[tuple[DataFrame, bool, float | None]]:
         """Candidate pairs in three disjoint groups of keys: ``(pairs, same_brand, min_ratio)``."""
         cfg = self.cfg
-        cat = self.ranked_catalog.select("_rank", "brand", "match_text")
+        # rows with equal brand and match text score alike against every key: keep the smallest rank
+        cat = self.ranked_catalog.groupBy("brand", "match_text").agg(F.min("_rank").alias("_rank"))
         parts = [ALNUM, "possible_brand"]
         tagged = keys.where(F.col("possible_brand").isNotNull())
         untagged = keys.where(F.col("possible_brand").isNull())
@@ -249,10 +269,8 @@ class MatchRun:
     @cached_property
     def similarity_best(self) -> DataFrame:
         """Per compact name key: the catalog row nearest by edit distance between compact keys."""
-        keys = self._keys(["_key5"])
         cat = self.similarity_catalog
-        pairs = pair_with_catalog(keys.select("_key5"), cat.select("_rank", "_sku_key"), ["_key5"], self.cfg)
-        best = best_packed(pairs, ["_key5"], pack(F.levenshtein(F.col("_key5"), F.col("_sku_key")), F.col("_rank")))
+        best = self._nearest(self._keys(["_key5"]), "_key5", cat.select("_rank", "_sku_key"), "_sku_key")
         best = best.join(self._dim(cat), "_rank")
         longest = F.greatest(F.length("_key5"), F.col("_raw_len"))
         return cut_lineage(best.select(
