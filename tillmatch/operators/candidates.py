@@ -18,9 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
+from tillmatch.operators.ordering import running_total
 
 
 def bounded_count(df: DataFrame, limit: int) -> int:
@@ -93,13 +93,10 @@ RANK_MASK = (1 << RANK_BITS) - 1
 def with_rank(catalog: DataFrame, *order: Column, out_col: str = "_rank") -> DataFrame:
     """Number catalog rows from 0 by ``order`` (ascending, nulls last).
 
-    The catalog is a bounded dimension table, so one ordered pass over it is cheap.
+    The order must be total (end with a unique column) for the numbers to be
+    repeatable.  The numbering is a distributed sort, not a one-task window.
     """
-    keys = []
-    for c in order:
-        keys.extend([c.isNull(), c])
-    w = Window.orderBy(*keys)
-    return catalog.withColumn(out_col, (F.row_number().over(w) - 1).cast("long"))
+    return running_total(catalog, *order, out_col=out_col)
 
 
 def pack(tier: Column, rank: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Sales lines arrive in workbook uploads.  The upload table has one row per
 delivery and is far smaller than the lines, so per-upload facts (latest
-delivery of a file, row offsets) are computed on it and broadcast back after a
+delivery of a file, receipt times) are computed on it and broadcast back after a
 size check; the lines themselves are only scanned and filtered.
 """
 
@@ -17,6 +17,7 @@ from tillmatch.functions import text as T
 from tillmatch.functions import text_sql as S
 from tillmatch.operators.candidates import bounded_count
 from tillmatch.operators.fanout import attach
+from tillmatch.operators.ordering import running_total
 from tillmatch.plans.resolve import OTHERS, Resolver
 from tillmatch.sources.tables import Tables
 
@@ -32,24 +33,16 @@ def assign_row_ids(pos_names: DataFrame, uploads: DataFrame, cfg: MatchConfig =
     """Zero-based position of every line in delivery order, before any line is dropped.
 
     Order: upload receipt time (unknown uploads last), upload id, sheet row,
-    line id.  Each upload gets a running offset from a per-upload count table,
-    and lines are numbered within their upload by a window partitioned by
-    upload, so no single task ever sorts all lines.
+    line id.  The lines are range-sorted over all tasks and numbered by
+    partition offsets, so neither one task nor one large upload holds the
+    numbering of all its lines.
     """
     lines = pos_names.select("line_id", "upload_id", "sheet_row")
-    per_upload = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_lines"))
     received = uploads.groupBy("upload_id").agg(F.min("received_at").alias("_received"))
-    ordered = per_upload.join(received, "upload_id", "left")
-    # one row per upload: a running sum over this table, not over the lines
-    w = Window.orderBy(F.col("_received").isNull(), "_received", "upload_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = ordered.select("upload_id", F.coalesce(F.sum("_lines").over(w), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("upload_id").orderBy("sheet_row", "line_id")
-    numbered = lines.join(_small(offsets, cfg), "upload_id")
-    return numbered.select(
-        F.col("line_id").cast("long"),
-        (F.col("_offset") + F.row_number().over(within) - 1).cast("long").alias("product_id"),
-    )
+    ordered = lines.join(_small(received, cfg), "upload_id", "left")
+    numbered = running_total(ordered, F.col("_received"), F.col("upload_id"), F.col("sheet_row"),
+                             F.col("line_id"), out_col="product_id")
+    return numbered.select(F.col("line_id").cast("long"), "product_id")
 
 
 def latest_deliveries(uploads: DataFrame) -> DataFrame:
