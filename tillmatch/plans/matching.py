@@ -208,7 +208,8 @@ class MatchRun:
             *parts, F.explode(F.array_distinct(significant_tokens(F.col(ALNUM), cfg))).alias("_tok")
         )
         sku_tok = cat.select("_rank", F.explode(F.array_distinct(word_tokens("match_text"))).alias("_tok"))
-        hit_ids = name_tok.join(self._dim(sku_tok), "_tok").select(*parts, "_rank").distinct()
+        # read twice (its pairs, and the names it leaves out), so built once
+        hit_ids = cut_lineage(name_tok.join(self._dim(sku_tok), "_tok").select(*parts, "_rank").distinct())
         hits = hit_ids.join(self._dim(cat), "_rank").drop("brand")
 
         # untagged names without any token hit: the whole catalog
