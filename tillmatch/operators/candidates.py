@@ -29,24 +29,33 @@ def bounded_count(df: DataFrame, limit: int) -> int:
 
 
 def spread_keys(keys: DataFrame, key_cols: Sequence[str], pairs_per_key: int,
-                cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Hash-partition ``keys`` so each task scores about ``pairs_per_task`` pairs."""
+                cfg: MatchConfig = DEFAULT_CONFIG, n_keys: int | None = None) -> DataFrame:
+    """Hash-partition ``keys`` so each task scores about ``pairs_per_task`` pairs.
+
+    ``n_keys``, when given, is the key count or an upper bound of it; a bound
+    only adds partitions and saves a counting job.
+    """
     spark = keys.sparkSession
-    n_keys = keys.count()
+    if n_keys is None:
+        n_keys = keys.count()
     base = spark.sparkContext.defaultParallelism
     parts = max(base, math.ceil(n_keys * max(pairs_per_key, 1) / cfg.pairs_per_task))
     return keys.repartition(parts, *key_cols)
 
 
 def pair_with_catalog(keys: DataFrame, catalog: DataFrame, key_cols: Sequence[str],
-                      cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+                      cfg: MatchConfig = DEFAULT_CONFIG, n_cat: int | None = None,
+                      n_keys: int | None = None) -> DataFrame:
     """Every key row with every catalog row.
 
     ``keys`` should hold distinct keys.  The result keeps the hash partitioning
-    of the keys on ``key_cols``.
+    of the keys on ``key_cols``.  ``n_cat`` and ``n_keys`` may pass known
+    counts or upper bounds of them: a bound may choose the block plan over a
+    broadcast or add partitions, never change the pairs.
     """
-    n_cat = bounded_count(catalog, cfg.broadcast_max_rows * 64)
-    spread = spread_keys(keys, key_cols, n_cat, cfg)
+    if n_cat is None:
+        n_cat = bounded_count(catalog, cfg.broadcast_max_rows * 64)
+    spread = spread_keys(keys, key_cols, n_cat, cfg, n_keys)
     if n_cat <= cfg.broadcast_max_rows:
         return spread.join(F.broadcast(catalog), how="cross")
     blocks = math.ceil(n_cat / cfg.broadcast_max_rows)

@@ -157,9 +157,13 @@ class MatchRun:
         """
         texts = cat.groupBy(cat_col).agg(F.min("_rank").alias("_rank"))
         long_key = F.length(key_col) > WORD
+        # both parts are sized from one counting pass; the catalog rows bound its distinct texts
+        n_cat = bounded_count(cat, self.cfg.broadcast_max_rows * 64)
+        sizes = keys.agg(F.count_if(~long_key).alias("short"), F.count_if(long_key).alias("long")).first()
         winners = []
-        for part, distance in ((keys.where(~long_key), F.levenshtein), (keys.where(long_key), edit_distance)):
-            pairs = pair_with_catalog(part.select(key_col), texts, [key_col], self.cfg)
+        for part, distance, n_keys in ((keys.where(~long_key), F.levenshtein, sizes["short"]),
+                                       (keys.where(long_key), edit_distance, sizes["long"])):
+            pairs = pair_with_catalog(part.select(key_col), texts, [key_col], self.cfg, n_cat, n_keys)
             dist = F.coalesce(distance(F.col(key_col), F.col(cat_col)), F.lit(_NULL_TIER))
             winners.append(best_packed(pairs, [key_col], pack(dist, F.col("_rank"))))
         return winners[0].unionByName(winners[1])
@@ -185,9 +189,14 @@ class MatchRun:
 
     # best by fuzzy ratio ------------------------------------------------------------------------
 
-    def _fuzzy_candidates(self, keys: DataFrame) -> list[tuple[DataFrame, bool, float | None]]:
-        """Candidate pairs in three disjoint groups of keys: ``(pairs, same_brand, min_ratio)``."""
+    def _fuzzy_candidates(self, keys: DataFrame, n_keys: int) -> list[tuple[DataFrame, bool, float | None]]:
+        """Candidate pairs in four disjoint groups of keys: ``(pairs, same_brand, min_ratio)``.
+
+        ``n_keys`` counts ``keys`` and sizes every group; the catalog row count
+        bounds the catalog texts.
+        """
         cfg = self.cfg
+        n_cat = self.catalog_rows
         # rows with equal brand and match text score alike against every key: keep the smallest rank
         cat = self.ranked_catalog.groupBy("brand", "match_text").agg(F.min("_rank").alias("_rank"))
         parts = [ALNUM, "possible_brand"]
@@ -196,15 +205,15 @@ class MatchRun:
         brands = cat.select(F.col("brand").alias("possible_brand")).where(F.col("possible_brand").isNotNull()).distinct()
 
         # tagged names: their brand's SKUs always exist and always rank first
-        own = spread_keys(tagged.join(self._dim(brands), "possible_brand", "left_semi"), parts, 64, cfg)
+        own = spread_keys(tagged.join(self._dim(brands), "possible_brand", "left_semi"), parts, 64, cfg, n_keys)
         same_brand = own.join(self._dim(cat), own.possible_brand == cat.brand).drop("brand")
 
         # tagged names whose brand has no SKU: any SKU with ratio at or above the cross-brand cutoff
         orphan = tagged.join(self._dim(brands), "possible_brand", "left_anti")
-        orphan_pairs = pair_with_catalog(orphan, cat, parts, cfg).drop("brand")
+        orphan_pairs = pair_with_catalog(orphan, cat, parts, cfg, n_cat, n_keys).drop("brand")
 
         # untagged names: SKUs sharing a significant token with the name
-        name_tok = spread_keys(untagged, parts, 64, cfg).select(
+        name_tok = spread_keys(untagged, parts, 64, cfg, n_keys).select(
             *parts, F.explode(F.array_distinct(significant_tokens(F.col(ALNUM), cfg))).alias("_tok")
         )
         sku_tok = cat.select("_rank", F.explode(F.array_distinct(word_tokens("match_text"))).alias("_tok"))
@@ -215,7 +224,7 @@ class MatchRun:
         # untagged names without any token hit: the whole catalog
         # (the brand of every untagged key is null, so the name text alone identifies it)
         rest = untagged.join(hit_ids.select(ALNUM).distinct(), ALNUM, "left_anti")
-        rest_pairs = pair_with_catalog(rest, cat, parts, cfg).drop("brand")
+        rest_pairs = pair_with_catalog(rest, cat, parts, cfg, n_cat, n_keys).drop("brand")
 
         return [(same_brand, True, None), (orphan_pairs, False, cfg.cross_brand_ratio),
                 (hits, False, None), (rest_pairs, False, None)]
@@ -225,7 +234,9 @@ class MatchRun:
         """Per (cleaned alphanumeric name, brand tag): the preferred SKU by brand, token hit and ratio."""
         keys = self._keys(FUZZY_KEY).select(*FUZZY_KEY)
         winners = []
-        for pairs, same, min_ratio in self._fuzzy_candidates(keys):
+        # every group below is a subset of these keys: their count bounds each group's size
+        n_keys = keys.count()
+        for pairs, same, min_ratio in self._fuzzy_candidates(keys, n_keys):
             scored = pairs.withColumn("_ratio", fuzzy_ratio(F.col(ALNUM), F.col("match_text"))).withColumn(
                 "_hit", token_hit(F.col(ALNUM), F.col("match_text"), self.cfg)
             )
