@@ -19,6 +19,7 @@ from tillmatch.functions import text as T
 from tillmatch.functions import text_sql as S
 from tillmatch.functions.fuzzy import partial_ratio
 from tillmatch.functions.tokens import significant_tokens, word_tokens
+from tillmatch.operators.candidates import bounded_count
 from tillmatch.operators.fanout import attach, join_null_safe
 from tillmatch.plans.matching import ALNUM, FUZZY_KEY, MatchRun, acceptance_flag
 from tillmatch.plans.prepare import prepare_catalog, prepare_names, tag_brand
@@ -144,9 +145,11 @@ def token_overlap_pairs(clean_names: DataFrame, clean_skus: DataFrame,
                         cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct ``(clean_name, clean_sku)`` pairs sharing a significant name token.
 
-    The SKU side is a catalog-sized table and is broadcast.  Names are
-    hash-partitioned on ``clean_name`` before the explode, so the final
-    ``distinct`` reuses that partitioning and adds no shuffle.
+    The SKU side is a catalog-sized table; it is broadcast when its row count
+    is within ``broadcast_max_rows`` and joined by a shuffle on the token
+    otherwise.  With the broadcast, names stay hash-partitioned on
+    ``clean_name`` from their ``distinct``, so the final ``distinct`` adds no
+    shuffle.
     """
     names = clean_names.select("clean_name").where(F.col("clean_name").isNotNull()).distinct()
     name_tok = names.select(
@@ -154,7 +157,9 @@ def token_overlap_pairs(clean_names: DataFrame, clean_skus: DataFrame,
     )
     skus = clean_skus.select("clean_sku").where(F.col("clean_sku").isNotNull()).distinct()
     sku_tok = skus.select("clean_sku", F.explode(F.array_distinct(word_tokens("clean_sku"))).alias("_tok"))
-    return name_tok.join(F.broadcast(sku_tok), "_tok").select("clean_name", "clean_sku").distinct()
+    if bounded_count(skus, cfg.broadcast_max_rows) <= cfg.broadcast_max_rows:
+        sku_tok = F.broadcast(sku_tok)
+    return name_tok.join(sku_tok, "_tok").select("clean_name", "clean_sku").distinct()
 
 
 def token_overlap_join(pos_names: DataFrame, catalog: DataFrame, cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
