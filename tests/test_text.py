@@ -72,6 +72,9 @@ def test_fine_cleaning_matches_python_rules(spark):
     alphabet = list("ab urea50KG-.,+@()'\"×x|") + ["\u00a0", "\u3000", "\t", "\x1c", "é", "５", "٣", "\n"]
     values = ["".join(random.choice(alphabet) for _ in range(random.randint(0, 25))) for _ in range(400)]
     values += ["urea\u00a050kg", "a\u3000b", "ZA\u00a0(Petro)  ", "NPK １６-１６-１６", "٣-٤-٥ npk"]
+    # long runs of letters and digits, where a match could start inside a run
+    pieces = ["a" * 40, "B" * 7, "1" * 30, "\u0663" * 5, ".", ",", "-", " x ", "+", "kg", "12.5", "3,"]
+    values += ["".join(random.choice(pieces) for _ in range(random.randint(1, 30))) for _ in range(200)]
     got = run(spark, T.clean_text, values)
     assert got == [py_clean(v) for v in values]
 

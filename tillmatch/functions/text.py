@@ -30,7 +30,12 @@ WHITESPACE = (
 NUM = r"\p{Nd}+\.?,?\p{Nd}*"
 FORMULA_SEP = r"[×x+,. |\-]+"
 # Three numbers joined by separators, rewritten as AxBxC by the cleaning rules.
-FORMULA_TRIPLE = rf"({NUM}){FORMULA_SEP}({NUM}){FORMULA_SEP}({NUM})"
+# The leading lookbehind (here and in the rules below) only stops a match from
+# starting inside a run of the characters its first group takes.  Such a
+# match is never the leftmost one: any match from inside a run also exists
+# from the run's start.  The matches are unchanged, but a long run is no
+# longer retried from every one of its positions.
+FORMULA_TRIPLE = rf"(?<!\p{{Nd}})({NUM}){FORMULA_SEP}({NUM}){FORMULA_SEP}({NUM})"
 # A cleaned formula: NUM x NUM x+ NUM.
 FORMULA_CLEAN = rf"{NUM}x{NUM}x+{NUM}"
 
@@ -47,11 +52,11 @@ FINE_RULES: tuple[tuple[str, str], ...] = (
     # pad each + and ,
     (r"([+,])", " $1 "),
     # space between a letter and a following point
-    (r"([a-z]+)(\.)", "$1 $2"),
+    (r"(?<![a-z])([a-z]+)(\.)", "$1 $2"),
     # space between letters and following digits
-    (r"([a-zA-Z]+)([0-9]+)", "$1 $2"),
+    (r"(?<![a-zA-Z])([a-zA-Z]+)([0-9]+)", "$1 $2"),
     # space between digits and following letters (a value and its unit)
-    (r"(\p{Nd}+)([a-zA-Z]+)", "$1 $2"),
+    (r"(?<!\p{Nd})(\p{Nd}+)([a-zA-Z]+)", "$1 $2"),
     # uniform formula separators: 16-16-16, 16.16.16, 16 x 16 x 16 -> 16x16x16
     (FORMULA_TRIPLE, "$1x$2x$3"),
 )
@@ -61,7 +66,7 @@ FINE_RULES: tuple[tuple[str, str], ...] = (
 COARSE_RULES: tuple[tuple[str, str], ...] = (
     (r"([^\p{Nd}.,\-]+)", " $1 "),
     (WHITESPACE + "+", " "),
-    (r"(\p{Nd}+)([a-zA-Z]+)", "$1 $2"),
+    (r"(?<!\p{Nd})(\p{Nd}+)([a-zA-Z]+)", "$1 $2"),
     (FORMULA_TRIPLE, "$1x$2x$3"),
 )
 
