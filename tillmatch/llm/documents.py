@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def share(spark: SparkSession, value: object) -> Broadcast[bytes]:
+    """Broadcast an object of this package's classes; tasks read it with ``pickle.loads(shared.value)``."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
 def portions(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``limit`` bytes in each, or one longer row."""
     for batch in batches:
