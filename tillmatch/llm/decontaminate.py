@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import TEXT_KEY, portions, read_documents, share, text_bytes, without
-from tillmatch.session import cut_lineage, ship_by_value
+from tillmatch.llm.documents import text_key, portions, read_documents, share, text_bytes, without, words_of
+from tillmatch.session import ship_by_value
 from tillmatch.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -26,13 +26,6 @@ ship_by_value(__name__)
 WINDOW_WORDS = 10
 # Text of benchmark items that goes to the executors at once; more items take several passes over the documents.
 BLOCK_BYTES = 16 << 20
-# Lower-cases A-Z and turns every ASCII byte other than letters and digits into a space.
-WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
-                   for b in range(256))
-
-
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(WORD_BYTES).split()
 
 
 class WaveletTree:
@@ -203,7 +196,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
                                                           text_bytes().alias("bytes"))
     size = items.agg(F.sum(F.length("bytes"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    found = docs.select("doc_id", TEXT_KEY.alias("text_key"), text_bytes().alias("bytes"), F.expr(
+    found = docs.select("doc_id", text_key().alias("text_key"), text_bytes().alias("bytes"), F.expr(
         "CAST(array() AS array<struct<start: int, end: int>>) spans"), F.expr("CAST(array() AS array<string>) items"))
     schema = "doc_id long, text_key long, n_words long, spans array<struct<start: int, end: int>>, items array<string>"
     for block in range(blocks):
@@ -217,7 +210,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without those that hold a window of any benchmark item."""
     found = benchmark_passages(docs, benchmark, window).where(F.size("spans") > 0)
-    return without(docs, cut_lineage(found.select("doc_id", "text_key")))
+    return without(docs, found)
 
 
 def benchmark_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,12 +13,16 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.session import ship_by_value
+from tillmatch.session import cut_lineage, ship_by_value
 from tillmatch.sources.tables import read_table
 
 ship_by_value(__name__)
 
-TEXT_KEY = F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+# Lower-cases A-Z and turns every ASCII byte other than letters and digits into a space.
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
+                   for b in range(256))
+# Rows of small fixed width that may be broadcast; longer tables are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,11 +34,21 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def text_key() -> Column:
+    """Hash of a row's text; null counts as empty."""
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
+
+
 def share(spark: SparkSession, value: object) -> Broadcast[bytes]:
     """Broadcast an object of this package's classes; tasks read it with ``pickle.loads(shared.value)``."""
     return spark.sparkContext.broadcast(cloudpickle.dumps(value))
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """Runs of ASCII letters, digits and all characters beyond ASCII, with A-Z lower-cased."""
+    return text.translate(WORD_BYTES).split()
+
+
 def portions(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``limit`` bytes in each, or one longer row."""
     for batch in batches:
@@ -53,12 +67,18 @@ def is_held_out(parts: int, rest: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == rest, F.lit(False))
 
 
+def small(table: DataFrame) -> DataFrame:
+    """Write a table of narrow rows to the shared folder, and mark it for broadcast if it is short."""
+    table = cut_lineage(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows of ``docs`` that ``dropped`` (doc_id, text_key) does not name; all columns stay as they are."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.col("doc_id").alias("row_id"), TEXT_KEY.alias("row_key"))
+                       F.col("doc_id").alias("row_id"), text_key().alias("row_key"))
     same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("text_key"))
-    return rows.join(dropped.select("doc_id", "text_key"), same, "left_anti").select("row.*")
+    return rows.join(small(dropped.select("doc_id", "text_key")), same, "left_anti").select("row.*")
 
 
 def keep_one(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -76,7 +96,7 @@ def keep_one(docs: DataFrame, members: DataFrame) -> DataFrame:
     lost = tied.where("text_key <> first_key").select("doc_id", "text_key")
     first = tied.where("text_key = first_key").select("doc_id", "text_key").distinct()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.col("doc_id").alias("row_id"), TEXT_KEY.alias("row_key"))
+                       F.col("doc_id").alias("row_id"), text_key().alias("row_key"))
     same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("text_key"))
     single = rows.join(first, same, "left_semi").dropDuplicates(["row_id", "row_key"]).select("row.*")
     return without(docs, dropped.union(lost).union(first)).unionAll(single)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import TEXT_KEY, keep_one, read_documents, text_bytes
+from tillmatch.llm.documents import text_key, keep_one, read_documents, text_bytes
 from tillmatch.session import cut_lineage, ship_by_value
 
 ship_by_value(__name__)
@@ -177,12 +177,12 @@ def exact_duplicates(docs: DataFrame, withdrawn: DataFrame | None = None) -> Dat
     if their id is the largest; :func:`drop_duplicates` leaves one of them.  Texts of ``withdrawn`` (a table with a
     ``text`` column) leave the index: their documents have no copy that stays, and a null ``keep_id``.
     """
-    hashed = docs.select("doc_id", TEXT_KEY.alias("text_key"), text_bytes().alias("bytes")).mapInArrow(
+    hashed = docs.select("doc_id", text_key().alias("text_key"), text_bytes().alias("bytes")).mapInArrow(
         digests_of, "doc_id long, text_key long, digest binary")
     hashed = cut_lineage(hashed)
     rows = hashed.select("digest", F.coalesce("doc_id", F.lit(int(NO_ID))).alias("newest"), F.lit(1).cast("long").alias("rows"))
     if withdrawn is not None:
-        gone = withdrawn.select(F.lit(None).cast("long").alias("doc_id"), TEXT_KEY.alias("text_key"),
+        gone = withdrawn.select(F.lit(None).cast("long").alias("doc_id"), text_key().alias("text_key"),
                                 text_bytes().alias("bytes"))
         gone = gone.mapInArrow(digests_of, "doc_id long, text_key long, digest binary")
         rows = rows.unionAll(gone.select("digest", F.lit(int(NO_ID)), F.lit(-1).cast("long")))

@@ -21,8 +21,8 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import TEXT_KEY, is_held_out, portions, read_documents, share, text_bytes, without
-from tillmatch.session import cut_lineage, ship_by_value
+from tillmatch.llm.documents import text_key, is_held_out, portions, read_documents, share, text_bytes, without
+from tillmatch.session import ship_by_value
 
 ship_by_value(__name__)
 
@@ -150,7 +150,8 @@ def learn_languages(docs: DataFrame, texts: int = TRAINING_TEXTS) -> ContextTree
     first = Window.partitionBy("lang").orderBy("place")
     last = (known.select("lang", "place", F.row_number().over(first).alias("nth")).where(F.col("nth") <= texts)
             .groupBy("lang").agg(F.max("place").alias("last")))
-    counts = (known.join(last, "lang").where("place <= last").select("lang", "bytes")
+    # one row for each language, of which the trees hold no more than a few
+    counts = (known.join(F.broadcast(last), "lang").where("place <= last").select("lang", "bytes")
               .mapInArrow(count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toPandas()
     return ContextTrees.learn(*(counts[c].to_numpy() for c in ("lang", "gram", "n"))) if len(counts) else None
@@ -165,7 +166,7 @@ def identify_languages(docs: DataFrame, training: DataFrame | None = None) -> Da
     """
     held_out = is_held_out(3, 1)
     trees = learn_languages(docs.where(~held_out) if training is None else training)
-    rows = docs.select("doc_id", TEXT_KEY.alias("text_key"), held_out.alias("held_out"), text_bytes().alias("bytes"),
+    rows = docs.select("doc_id", text_key().alias("text_key"), held_out.alias("held_out"), text_bytes().alias("bytes"),
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     if trees is None:
         return rows.select("doc_id", "text_key", "held_out", F.lit(UNDETERMINED).alias("lang_pred"),
@@ -177,7 +178,7 @@ def identify_languages(docs: DataFrame, training: DataFrame | None = None) -> Da
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """``docs`` without texts in which no language can be told."""
     lost = identify_languages(docs).where(F.col("lang_pred") == UNDETERMINED)
-    return without(docs, cut_lineage(lost.select("doc_id", "text_key")))
+    return without(docs, lost)
 
 
 def identify_languages_job(spark: SparkSession, base_dir: str) -> DataFrame:

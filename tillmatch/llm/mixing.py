@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import TEXT_KEY, read_documents
+from tillmatch.llm.documents import text_key, read_documents, small
 from tillmatch.session import cut_lineage
 
 LEVELS = ("domain", "lang", "source")
@@ -139,17 +139,17 @@ def mix_sources(docs: DataFrame, share: float = SHARE, weights: Mapping[str, Map
     """
     measured = docs.withColumns({"domain": layout_domain(F.col("text")) if domain is None else domain,
                                  "tokens": words(F.col("text"))})
-    sizes = measured.select("doc_id", TEXT_KEY.alias("text_key"), *LEVELS, "tokens")
+    sizes = measured.select("doc_id", text_key().alias("text_key"), *LEVELS, "tokens")
     sizes = cut_lineage(sizes)
     plan = epoch_plan(sizes, share, weights, max_epochs, seed)
     if with_texts:
         kept = [c for c in measured.columns if c.lower() not in {*LEVELS, "copies", "doc_id", "tokens"}]
         rows = measured.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "doc_id",
-                               TEXT_KEY.alias("text_key"), *LEVELS, "tokens")
+                               text_key().alias("text_key"), *LEVELS, "tokens")
     else:
         rows = sizes
     copies = (F.col("epochs") + (_place(seed) <= F.col("last_place")).cast("int")).cast("int").alias("copies")
-    mixed = _join_nodes(rows, plan.where("epochs > 0 OR last_place >= 0"), LEVELS)
+    mixed = _join_nodes(rows, small(plan.where("epochs > 0 OR last_place >= 0")), LEVELS)
     return mixed.select("doc_id", *(["row.*"] if with_texts else []), *LEVELS, "tokens", copies).where("copies > 0")
 
 

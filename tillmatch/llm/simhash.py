@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmatch.llm.components import connected_components
-from tillmatch.llm.documents import TEXT_KEY, keep_one, portions, read_documents, text_bytes
+from tillmatch.llm.documents import text_key, keep_one, portions, read_documents, text_bytes
 from tillmatch.session import cut_lineage, ship_by_value
 
 ship_by_value(__name__)
@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     words, null ones included, have fingerprint zero and form a group with all that lies near zero.  A group in which
     no row has an id has a null ``component_id``.
     """
-    rows = docs.select("doc_id", TEXT_KEY.alias("text_key"), text_bytes().alias("bytes"))
+    rows = docs.select("doc_id", text_key().alias("text_key"), text_bytes().alias("bytes"))
     rows = cut_lineage(rows.mapInArrow(fingerprint_rows(shingle_words), "doc_id long, text_key long, fingerprint long"))
     prints = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     heads = connected_components(fingerprint_links(prints.select("fingerprint"), max_distance))
