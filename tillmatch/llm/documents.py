@@ -13,7 +13,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.session import cut_lineage, ship_by_value
+from tillmatch.session import cut_lineage, new_work_path, ship_by_value
 from tillmatch.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -67,6 +67,13 @@ def is_held_out(parts: int, rest: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == rest, F.lit(False))
 
 
+def written(table: DataFrame) -> DataFrame:
+    """``table`` as Parquet in the shared folder: unlike a checkpoint compressed, and later reads take single columns."""
+    path = new_work_path(table.sparkSession, "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def small(table: DataFrame) -> DataFrame:
     """Write a table of narrow rows to the shared folder, and mark it for broadcast if it is short."""
     table = cut_lineage(table)

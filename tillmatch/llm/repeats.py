@@ -17,11 +17,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import portions, read_documents, text_bytes
-from tillmatch.session import cut_lineage, ship_by_value
+from tillmatch.llm.documents import portions, read_documents, text_bytes, written
+from tillmatch.session import ship_by_value
 
 ship_by_value(__name__)
 
@@ -59,10 +60,23 @@ def stretches(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     return anchor[first].view(np.int64), first, end - first, moves
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts, which go through several shuffles."""
+    for batch in portions(batches, "bytes"):
+        packed = [pa.compress(t.as_buffer(), "zstd", asbytes=True) for t in batch["bytes"]]
+        yield pa.record_batch([batch["row"], batch["doc_id"], pc.binary_length(batch["bytes"]).cast("int64"),
+                               pa.array(packed, pa.binary())], ["row", "doc_id", "n_bytes", "packed"])
+
+
+def unpack(batch: pa.RecordBatch) -> list[bytes]:
+    return [pa.decompress(t.as_buffer(), n, "zstd", asbytes=True)
+            for t, n in zip(batch["packed"], batch["n_bytes"].to_pylist())]
+
+
 def find_anchors(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "bytes", 4 << 20):
-            found = [stretches(np.frombuffer(t.as_buffer(), np.uint8), size) for t in batch["bytes"]]
+        for batch in portions(batches, "packed", 2 << 20):
+            found = [stretches(np.frombuffer(t, np.uint8), size) for t in unpack(batch)]
             row = np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found])
             anchor, first, windows, moves = map(np.concatenate, zip(*found))
             yield pa.record_batch(list(map(pa.array, (anchor, row, first, windows, moves))),
@@ -73,10 +87,9 @@ def find_anchors(size: int):
 def cut_stretches(size: int):
     """Stretches at the given places; their bytes come once for each portion."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "bytes", 1 << 20):
+        for batch in portions(batches, "packed", 1 << 20):
             rows, known = [], set()
-            for row, text, places in zip(batch["row"].to_pylist(), batch["bytes"], batch["places"].to_pylist()):
-                text = text.as_buffer().to_pybytes()
+            for row, text, places in zip(batch["row"].to_pylist(), unpack(batch), batch["places"].to_pylist()):
                 for place in places:
                     part = text[place["first"]:place["first"] + place["windows"] + size - 1]
                     digest = blake2b(part, digest_size=16).digest()
@@ -179,10 +192,10 @@ def compare(size: int):
 
 
 def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "bytes"):
+    for batch in portions(batches, "packed", 2 << 20):
         rows = []
-        for text, spans in zip(batch["bytes"], batch["spans"].to_pylist()):
-            text, runs = text.as_buffer().to_pybytes(), []
+        for text, spans in zip(unpack(batch), batch["spans"].to_pylist()):
+            runs = []
             for low, high in sorted((s["low"], s["high"]) for s in spans or []):
                 if runs and low <= runs[-1]["high"]:
                     runs[-1]["high"] = max(runs[-1]["high"], high)
@@ -202,13 +215,14 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     ``docs``.  Rows that repeat count as copies of each other.  Null texts are empty; texts shorter than ``size``
     stay whole.  A removed run may end within a character.
     """
-    rows = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("bytes")))
-    anchors = cut_lineage(rows.select("row", "bytes").mapInArrow(
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("bytes"))
+                   .mapInArrow(pack, "row long, doc_id long, n_bytes long, packed binary"))
+    anchors = written(rows.select("row", "n_bytes", "packed").mapInArrow(
         find_anchors(size), "anchor long, row long, first long, windows long, moves boolean"))
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.max("moves").alias("moves")).where("n > 1 OR moves")
     places = (anchors.join(repeated, "anchor", "left_semi").groupBy("row")
               .agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("places")))
-    cut = cut_lineage(rows.select("row", "bytes").join(places, "row").mapInArrow(
+    cut = written(rows.select("row", "n_bytes", "packed").join(places, "row").mapInArrow(
         cut_stretches(size), "anchor long, row long, first long, digest binary, bytes binary"))
     different = cut.groupBy("anchor", "digest").agg(F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
     found = (different.repartition("anchor").sortWithinPartitions("anchor")
@@ -217,7 +231,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
              .select("row", F.explode("spans").alias("span"), "first").groupBy("row")
              .agg(F.collect_list(F.struct((F.col("first") + F.col("span.low")).alias("low"),
                                           (F.col("first") + F.col("span.high")).alias("high"))).alias("spans")))
-    return rows.join(spans, "row", "left").select("doc_id", "bytes", "spans").mapInArrow(
+    return rows.join(spans, "row", "left").select("doc_id", "n_bytes", "packed", "spans").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, spans array<struct<low:long,high:long>>, kept binary")
 
 
