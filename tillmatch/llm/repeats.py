@@ -5,7 +5,7 @@ among the 16-byte strings within it, so equal windows have equal anchors.  Neigh
 stretch.  Only stretches whose anchor occurs again are compared, each different one once.
 
 Comparison works on Burrows-Wheeler transforms.  Stretches are transformed in small shards; the transforms are then
-interleaved, and each pass over the interleave sorts all suffixes by one more byte without looking at the texts.
+interleaved, and each pass over the interleave sorts the suffixes by one more byte without looking at the texts.
 After ``size`` passes, the suffixes that no pass has told apart share a prefix of that length: a repeated string.
 """
 
@@ -133,27 +133,26 @@ def repeated_starts(texts: list[bytes], size: int) -> list[np.ndarray]:
         shards[-1].append(text)
         held += len(text)
     parts = [transform(shard) for shard in shards]
-    symbols = np.concatenate([p[0] for p in parts])
-    sizes, marks = np.array([len(p[0]) for p in parts]), np.array(list(map(len, shards)))
-    start = np.r_[0, np.cumsum(sizes)]
-    # The suffixes of a shard keep their order for good, so an interleave only says which shard is next.
-    end_marks = np.repeat(np.arange(len(parts)), marks).astype(np.uint16)
-    source = np.repeat(np.arange(len(parts)), sizes).astype(np.uint16)
-    group = np.zeros(len(source), np.int32)
+    symbols, back, place, rows = [], [], [], 0
+    for shard_symbols, suffixes in parts:
+        longer = np.empty(len(suffixes), np.int64)
+        longer[np.argsort(shard_symbols, kind="stable")] = np.arange(rows, rows + len(suffixes))
+        symbols.append(shard_symbols)
+        back.append(longer)
+        place.append(suffixes + rows)
+        rows += len(suffixes)
+    symbols, back, place = map(np.concatenate, (symbols, back, place))
+    # Rows of the interleave, in groups that agree so far.  A suffix alone in its group stays alone when a byte goes
+    # before it, so each pass goes on with the others only.
+    at, group = np.arange(rows), np.zeros(rows, np.int64)
     for _ in range(size):
-        current = np.empty_like(symbols)
-        current[np.argsort(source, kind="stable")] = symbols
-        order = np.argsort(current, kind="stable")[len(end_marks):]
-        source = np.r_[end_marks, source[order]]
-        byte, before = current[order], group[order]
-        new = np.r_[np.ones(len(end_marks) + 1, bool), (byte[1:] != byte[:-1]) | (before[1:] != before[:-1])][:len(source)]
-        if new.all():
-            break
-        group = np.cumsum(new, dtype=np.int32)
-    shared = ~new | ~np.r_[new[1:], True]
-    place = np.empty(len(source), np.int64)
-    place[np.argsort(source, kind="stable")] = np.concatenate([p[1] + s for p, s in zip(parts, start)])
-    found = np.sort(place[shared])
+        byte = symbols[at]
+        order = np.argsort(byte, kind="stable")[np.count_nonzero(byte == 0):]
+        byte, at, before = byte[order], back[at[order]], group[order]
+        new = np.r_[True, (byte[1:] != byte[:-1]) | (before[1:] != before[:-1])][:len(at)]
+        tied = ~new | ~np.r_[new[1:], True][:len(at)]
+        at, group = at[tied], np.cumsum(new)[tied]
+    found = np.sort(place[at])
     bounds = np.r_[0, np.cumsum([len(t) + 1 for t in texts])]
     cuts = np.searchsorted(found, bounds)
     return [found[a:b] - at for a, b, at in zip(cuts, cuts[1:], bounds)]
