@@ -9,6 +9,8 @@ matched with a join on the distinct texts instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,15 +62,14 @@ def largest_label_expr(text: Column, rows: list) -> Column:
 
 
 def any_match_expr(text: Column, terms: list[str], case_insensitive: bool = True) -> Column:
-    """True when any of ``terms`` occurs in ``text``, as one alternation.
+    """True when any of ``terms`` occurs in ``text``.
 
-    Each term is a regular-expression fragment and keeps its own anchors.
+    Each term is a regular expression of its own, so that back-references count its own groups.
     """
     if not terms:
         return F.lit(False)
     flags = "(?iu)" if case_insensitive else ""
-    pattern = flags + "|".join(f"(?:{t})" for t in terms)
-    return text.rlike(pattern)
+    return reduce(Column.__or__, [text.rlike(flags + t) for t in terms])
 
 
 def flag_any_term(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillmatch.functions.periods import utc_period_start
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
 from tillmatch.functions import text_sql as S
@@ -109,7 +110,7 @@ def _decided_groups(resolver: Resolver, rows: DataFrame, *keys: str, **aggs) ->
 def sku_monthly_qty(resolver: Resolver, deduped: DataFrame) -> DataFrame:
     """Sold quantity and lines per resolved SKU and month of sale (UTC), re-deliveries dropped."""
     lines = deduped.where(F.col("sold_at").isNotNull()).withColumn(
-        "month", F.date_trunc("month", F.col("sold_at"))
+        "month", utc_period_start(F.col("sold_at"), "month")
     )
     g = _decided_groups(resolver, lines, "month", qty=F.sum("qty"), lines=F.count(F.lit(1)))
     return g.groupBy("month", "result_sku").agg(
