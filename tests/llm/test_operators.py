@@ -77,8 +77,9 @@ def test_repeated_starts_at_any_length():
         assert [found.tolist() for found in repeated_starts(many, size)] == want
 
 
-def test_repeated_passages_are_cut(spark, texts):
-    got = remove_repeats(documents(spark, texts)).collect()
+@pytest.mark.parametrize("crowd", [10_000, 1])
+def test_repeated_passages_are_cut(spark, texts, crowd):
+    got = remove_repeats(documents(spark, texts), crowd=crowd).collect()
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[i:i + 200] for t in raw for i in range(len(t) - 199))
     for row in got:

@@ -7,6 +7,9 @@ stretch.  Only stretches whose anchor occurs again are compared, each different
 Comparison works on Burrows-Wheeler transforms.  Stretches are transformed in small shards; the transforms are then
 interleaved, and each pass over the interleave sorts the suffixes by one more byte without looking at the texts.
 After ``size`` passes, the suffixes that no pass has told apart share a prefix of that length: a repeated string.
+
+A passage that very many texts quote gives its anchors as many different stretches as it has surroundings.  Such
+stretches are first cut down to windows whose hash occurs again, so that surroundings found once are not compared.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import portions, read_documents, text_bytes, written
+from tillmatch.llm.documents import portions, read_documents, small, text_bytes, written
 from tillmatch.session import ship_by_value
 
 ship_by_value(__name__)
@@ -31,6 +34,9 @@ ANCHOR = 16
 PLACE = np.uint64((1 << 24) - 1)
 SHARD_BYTES = 1 << 18
 MERGED_BYTES = 4 << 20
+# Anchors with more different stretches than this have them cut down before they are compared.
+CROWD = 10_000
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def stretches(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -190,6 +196,41 @@ def compare(size: int):
     return run
 
 
+def window_hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial hash of each window; equal windows have equal hashes."""
+    def powers(base: int) -> np.ndarray:
+        return np.cumprod(np.full(len(text), base, np.uint64))
+
+    sums = np.r_[np.uint64(0), np.cumsum((text + np.uint64(1)) * powers(HASH_BASE))]
+    hashed = sums[size:] - sums[:-size]
+    return (hashed * powers(pow(HASH_BASE, -1, 1 << 64))[:len(hashed)]).view(np.int64)
+
+
+def hash_windows(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "bytes", 1 << 18):
+            hashed = [window_hashes(np.frombuffer(t, np.uint8), size) for t in batch["bytes"].to_pylist()]
+            sizes = [len(h) for h in hashed]
+            yield pa.record_batch([pa.array(np.concatenate(hashed)), pa.array(np.repeat(batch["stretch"].to_numpy(), sizes)),
+                                   pa.array(np.concatenate([np.arange(n) for n in sizes]))], ["window", "stretch", "place"])
+    return run
+
+
+def cut_pieces(size: int):
+    """The parts of stretches that the windows at the given places cover, one for each run of windows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "bytes", 1 << 20):
+            rows = []
+            for anchor, whole, text, places in zip(*(batch[c].to_pylist() for c in ("anchor", "digest", "bytes", "places"))):
+                places = np.sort(places)
+                for found in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+                    part = text[found[0]:found[-1] + size]
+                    rows.append((anchor, whole, int(found[0]), blake2b(part, digest_size=16).digest(), part))
+            yield pa.record_batch(list(map(pa.array, zip(*rows), [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary()])),
+                                  ["anchor", "whole", "low", "digest", "bytes"])
+    return run
+
+
 def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "packed", 2 << 20):
         rows = []
@@ -207,12 +248,38 @@ def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
+def different(cut: DataFrame) -> DataFrame:
+    return cut.groupBy("anchor", "digest").agg(F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
+
+
+def repeated_spans(stretches: DataFrame, size: int) -> DataFrame:
+    """``digest`` and repeated ``spans`` of different stretches, all those of an anchor compared with each other."""
+    return (stretches.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(compare(size), "digest binary, spans array<struct<low:long,high:long>>"))
+
+
+def crowded_spans(cut: DataFrame, size: int) -> DataFrame:
+    """As ``repeated_spans``, for anchors with so many different stretches that most of their bytes must go first."""
+    stretches = written(different(cut).withColumn("stretch", F.monotonically_increasing_id()))
+    windows = written(stretches.select("stretch", "bytes").mapInArrow(
+        hash_windows(size), "window long, stretch long, place long"))
+    again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+    places = windows.join(again, "window", "left_semi").groupBy("stretch").agg(F.collect_list("place").alias("places"))
+    pieces = written(stretches.join(places, "stretch").select("anchor", "digest", "bytes", "places").mapInArrow(
+        cut_pieces(size), "anchor long, whole binary, low long, digest binary, bytes binary"))
+    spans = pieces.select("whole", F.col("low").alias("start"), "digest").join(repeated_spans(different(pieces), size), "digest")
+    moved = F.transform("spans", lambda s: F.struct((s.low + F.col("start")).alias("low"), (s.high + F.col("start")).alias("high")))
+    all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.length("bytes").cast("long").alias("high")))
+    return (spans.select(F.col("whole").alias("digest"), moved.alias("spans"))
+            .unionAll(stretches.where("copies > 1").select("digest", all_of_it.alias("spans"))))
+
+
+def remove_repeats(docs: DataFrame, size: int = SIZE, crowd: int = CROWD) -> DataFrame:
     """Cut every byte out of ``docs`` that lies in a string of ``size`` bytes which starts anywhere else, too.
 
     Returns doc_id, n_bytes, n_removed, the removed runs ``spans`` and the bytes ``kept``, one row per row of
     ``docs``.  Rows that repeat count as copies of each other.  Null texts are empty; texts shorter than ``size``
-    stay whole.  A removed run may end within a character.
+    stay whole.  A removed run may end within a character.  ``crowd`` changes the plan, never the result.
     """
     rows = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("bytes"))
                    .mapInArrow(pack, "row long, doc_id long, n_bytes long, packed binary"))
@@ -223,9 +290,13 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
               .agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("places")))
     cut = written(rows.select("row", "n_bytes", "packed").join(places, "row").mapInArrow(
         cut_stretches(size), "anchor long, row long, first long, digest binary, bytes binary"))
-    different = cut.groupBy("anchor", "digest").agg(F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
-    found = (different.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(compare(size), "digest binary, spans array<struct<low:long,high:long>>"))
+    crowded = small(cut.select("anchor", "digest").distinct().groupBy("anchor").agg(F.count("*").alias("n"))
+                    .where(F.col("n") > crowd).select("anchor"))
+    if crowded.isEmpty():
+        found = repeated_spans(different(cut), size)
+    else:
+        found = (repeated_spans(different(cut.join(crowded, "anchor", "left_anti")), size)
+                 .unionAll(crowded_spans(cut.join(crowded, "anchor", "left_semi"), size)))
     spans = (cut.select("row", "first", "digest").join(found, "digest")
              .select("row", F.explode("spans").alias("span"), "first").groupBy("row")
              .agg(F.collect_list(F.struct((F.col("first") + F.col("span.low")).alias("low"),
