@@ -13,7 +13,7 @@ from tillmatch.llm.exact_dedup import exact_duplicates
 from tillmatch.llm.language import identify_languages
 from tillmatch.llm.mixing import mix_sources
 from tillmatch.llm.quality import score_quality
-from tillmatch.llm.repeats import remove_repeats, repeated_starts
+from tillmatch.llm.repeats import remove_repeats, repeated_starts, repeated_windows
 from tillmatch.llm.simhash import near_duplicates
 from tillmatch.llm.toxicity import score_toxicity
 from tillmatch.llm.url_filter import filter_urls
@@ -75,6 +75,8 @@ def test_repeated_starts_at_any_length():
         seen = Counter(t[i:i + size] for t in many for i in range(len(t) - size + 1))
         want = [[i for i in range(len(t) - size + 1) if seen[t[i:i + size]] > 1] for t in many]
         assert [found.tolist() for found in repeated_starts(many, size)] == want
+        long = [i for i, t in enumerate(many) if len(t) >= size]
+        assert [found.tolist() for found in repeated_windows([many[i] for i in long], size)] == [want[i] for i in long]
 
 
 @pytest.mark.parametrize("crowd", [10_000, 1])

@@ -8,8 +8,9 @@ Comparison works on Burrows-Wheeler transforms.  Stretches are transformed in sm
 interleaved, and each pass over the interleave sorts the suffixes by one more byte without looking at the texts.
 After ``size`` passes, the suffixes that no pass has told apart share a prefix of that length: a repeated string.
 
-A passage that very many texts quote gives its anchors as many different stretches as it has surroundings.  Such
-stretches are first cut down to windows whose hash occurs again, so that surroundings found once are not compared.
+Stretches are first cut down to windows whose hash occurs again, so that surroundings found once are not compared.  A
+passage that very many texts quote gives its anchors as many different stretches as it has surroundings; these are cut
+down by a shuffle of the hashes, before they meet in one task.
 """
 
 from __future__ import annotations
@@ -164,10 +165,39 @@ def repeated_starts(texts: list[bytes], size: int) -> list[np.ndarray]:
     return [found[a:b] - at for a, b, at in zip(cuts, cuts[1:], bounds)]
 
 
+def window_hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial hash of each window; equal windows have equal hashes."""
+    def powers(base: int) -> np.ndarray:
+        return np.cumprod(np.full(len(text), base, np.uint64))
+
+    sums = np.r_[np.uint64(0), np.cumsum((text + np.uint64(1)) * powers(HASH_BASE))]
+    hashed = sums[size:] - sums[:-size]
+    return (hashed * powers(pow(HASH_BASE, -1, 1 << 64))[:len(hashed)]).view(np.int64)
+
+
+def repeated_windows(texts: list[bytes], size: int) -> list[np.ndarray]:
+    """As ``repeated_starts``, with only those parts of the texts compared whose windows have a hash that occurs again."""
+    hashed = [window_hashes(np.frombuffer(t, np.uint8), size) for t in texts]
+    _, which, n = np.unique(np.concatenate(hashed), return_inverse=True, return_counts=True)
+    again = np.split(n[which] > 1, np.cumsum([len(h) for h in hashed])[:-1])
+    pieces: dict[bytes, list[tuple[int, int]]] = {}
+    for i, (text, kept) in enumerate(zip(texts, again)):
+        edges = np.flatnonzero(np.diff(np.r_[False, kept, False])).tolist()
+        for low, high in zip(edges[::2], edges[1::2]):
+            pieces.setdefault(text[low:high + size - 1], []).append((i, low))
+    found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in texts]
+    for (piece, places), starts in zip(pieces.items(), repeated_starts(list(pieces), size) if pieces else []):
+        if len(places) > 1:
+            starts = np.arange(len(piece) - size + 1)
+        for i, low in places:
+            found[i].append(starts + low)
+    return [np.sort(np.concatenate(f)) for f in found]
+
+
 def compare(size: int):
     """Runs of repeated windows in stretches that come in the order of their anchors."""
     def flush(rows, merge=True):
-        starts = repeated_starts([r[2] for r in rows], size) if merge else [[]] * len(rows)
+        starts = repeated_windows([r[2] for r in rows], size) if merge else [[]] * len(rows)
         for (_, digest, text, copies), found in zip(rows, starts):
             if copies > 1:
                 found = np.arange(len(text) - size + 1)
@@ -196,16 +226,6 @@ def compare(size: int):
     return run
 
 
-def window_hashes(text: np.ndarray, size: int) -> np.ndarray:
-    """A polynomial hash of each window; equal windows have equal hashes."""
-    def powers(base: int) -> np.ndarray:
-        return np.cumprod(np.full(len(text), base, np.uint64))
-
-    sums = np.r_[np.uint64(0), np.cumsum((text + np.uint64(1)) * powers(HASH_BASE))]
-    hashed = sums[size:] - sums[:-size]
-    return (hashed * powers(pow(HASH_BASE, -1, 1 << 64))[:len(hashed)]).view(np.int64)
-
-
 def hash_windows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "bytes", 1 << 18):
