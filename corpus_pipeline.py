@@ -24,7 +24,7 @@ from tillmatch.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out texts in which no language can be told."""
+    """Name the language where it is missing, and leave out texts in which none can be told."""
     return drop_undetermined(docs)
 
 

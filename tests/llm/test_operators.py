@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from tillmatch.llm.decontaminate import benchmark_passages
 from tillmatch.llm.exact_dedup import exact_duplicates
-from tillmatch.llm.language import identify_languages
+from tillmatch.llm.language import drop_undetermined, identify_languages
 from tillmatch.llm.mixing import mix_sources
 from tillmatch.llm.quality import score_quality
 from tillmatch.llm.repeats import remove_repeats, repeated_starts, repeated_windows
@@ -111,6 +111,18 @@ def test_languages_are_told_apart(spark):
     assert {got[i]["lang_pred"] for i in (120, 121, 122)} == {"und"}
 
 
+def test_missing_languages_are_named(spark):
+    """Made-up words of two languages; two of ten texts come without their language."""
+    rng = random.Random(6)
+    parts = {"aa": ["tion", "the", "ing", "and"], "bb": ["keit", "sch", "ung", "der"]}
+    langs = [("aa", "bb")[i % 2] for i in range(120)]
+    made = [sentence(rng, parts[lang], 40) for lang in langs]
+    docs = documents(spark, [*made, "12 !", None], [*[None if i % 10 < 2 else lang for i, lang in enumerate(langs)], None, "aa"])
+    got = drop_undetermined(docs)
+    assert got.columns == docs.columns
+    assert {i: row["lang"] for i, row in by_id(got).items()} == dict(enumerate(langs)) and got.count() == 120
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Made-up insults end in a common stem; bad texts shout."""
     rng = random.Random(4)
@@ -156,6 +168,12 @@ def test_mix_reaches_its_size(spark):
     assert words["en"] == pytest.approx(3750, abs=50) and words["de"] == pytest.approx(1250, abs=50)
 
 
+def test_production_mix_takes_every_language(spark):
+    langs = ["en", "de", "es", "fr", "it", "", None]
+    mixed = mix_sources(documents(spark, [f"w{i} " * 50 for i in range(700)], langs * 100)).collect()
+    assert {row["lang"] for row in mixed} == set(langs)
+
+
 def test_empty_tables(spark):
     docs, labels = documents(spark, []), spark.createDataFrame([], LABELS)
     for result in (exact_duplicates(docs), near_duplicates(docs), remove_repeats(docs), identify_languages(docs),

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import text_key, is_held_out, portions, read_documents, share, text_bytes, without
+from tillmatch.llm.documents import text_key, is_held_out, portions, read_documents, share, small, text_bytes
 from tillmatch.session import ship_by_value
 
 ship_by_value(__name__)
@@ -137,9 +137,9 @@ def predict(shared):
             chance = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
             known = batch["has_letter"].to_numpy(zero_copy_only=False)
             yield pa.record_batch(
-                [batch["doc_id"], batch["text_key"], batch["held_out"],
+                [batch["doc_id"], batch["text_key"], batch["held_out"], batch["named"],
                  pa.array(np.where(known, names[best], UNDETERMINED), pa.string()), pa.array(np.where(known, chance, 0.0))],
-                ["doc_id", "text_key", "held_out", "lang_pred", "score"])
+                ["doc_id", "text_key", "held_out", "named", "lang_pred", "score"])
     return run
 
 
@@ -164,21 +164,32 @@ def identify_languages(docs: DataFrame, training: DataFrame | None = None) -> Da
     text_key, held_out, lang_pred and score, the winner's share of the probability that all languages give the text.
     Texts that are null or have no letter get ``und`` and score 0, as do all texts if nothing can be learned.
     """
+    return _predictions(docs, training, F.lit(True)).drop("named")
+
+
+def _predictions(docs: DataFrame, training: DataFrame | None, named: Column) -> DataFrame:
+    """``identify_languages`` with ``named``, a condition on each document, as one more column."""
     held_out = is_held_out(3, 1)
     trees = learn_languages(docs.where(~held_out) if training is None else training)
-    rows = docs.select("doc_id", text_key().alias("text_key"), held_out.alias("held_out"), text_bytes().alias("bytes"),
+    rows = docs.select("doc_id", text_key().alias("text_key"), held_out.alias("held_out"), named.alias("named"),
+                       text_bytes().alias("bytes"),
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     if trees is None:
-        return rows.select("doc_id", "text_key", "held_out", F.lit(UNDETERMINED).alias("lang_pred"),
+        return rows.select("doc_id", "text_key", "held_out", "named", F.lit(UNDETERMINED).alias("lang_pred"),
                            F.lit(0.0).alias("score"))
     return rows.mapInArrow(predict(share(docs.sparkSession, trees)),
-                           "doc_id long, text_key long, held_out boolean, lang_pred string, score double")
+                           "doc_id long, text_key long, held_out boolean, named boolean, lang_pred string, score double")
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts in which no language can be told."""
-    lost = identify_languages(docs).where(F.col("lang_pred") == UNDETERMINED)
-    return without(docs, lost)
+    """``docs`` without texts in which no language can be told; a null ``lang`` becomes the language that was told."""
+    told = _predictions(docs, None, F.col("lang").isNotNull()).where(~F.col("named") | (F.col("lang_pred") == UNDETERMINED))
+    told = small(told.groupBy("doc_id", "text_key").agg(F.min("lang_pred").alias("told")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col("doc_id").alias("row_id"), text_key().alias("row_key"))
+    same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("text_key"))
+    rows = rows.join(told, same, "left").where(F.col("told").isNull() | (F.col("told") != UNDETERMINED))
+    return rows.select(F.col("row").withField("lang", F.coalesce("row.lang", "told")).alias("row")).select("row.*")
 
 
 def identify_languages_job(spark: SparkSession, base_dir: str) -> DataFrame:

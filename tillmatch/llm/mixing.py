@@ -21,14 +21,16 @@ from tillmatch.llm.documents import text_key, read_documents, small
 from tillmatch.session import cut_lineage
 
 LEVELS = ("domain", "lang", "source")
+Weights = Mapping[str, Mapping[str | None, float]]
 # The hash that orders an epoch is cut into 2**16 ranges; only texts in the range where a budget ends are sorted.
 RANGE_BITS = 16
 
-# Production mix: half as many tokens as the corpus has, mostly running prose, with smaller languages lifted.
+# Production mix: half as many tokens as the corpus has, mostly running prose, with smaller languages lifted.  None
+# weighs each language that has no weight of its own, and texts whose language nobody named.
 SHARE = 0.5
-WEIGHTS = {
+WEIGHTS: Weights = {
     "domain": {"prose": 0.9, "tables": 0.1},
-    "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15},
+    "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15, None: 0.05},
 }
 
 
@@ -42,16 +44,19 @@ def layout_domain(text: Column) -> Column:
     return F.when(F.coalesce(F.contains(text, F.lit(" | ")), F.lit(False)), "tables").otherwise("prose")
 
 
-def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
-    """Weight of a node's name: as given, 1 where a level has no weights, 0 for names its weights leave out."""
+def _weight(level: str, weights: Weights) -> Column:
+    """Weight of a node's name: as given, else the one given for None or 0; 1 where a level has no weights."""
     given = weights.get(level)
     if not given:
         return F.lit(1.0)
-    known = F.create_map(*[F.lit(x) for pair in given.items() for x in pair])
-    return F.coalesce(F.element_at(known, F.coalesce(F.col(level), F.lit(""))), F.lit(0.0)).cast("double")
+    other = F.lit(float(given.get(None, 0)))
+    named = [F.lit(x) for name, weight in given.items() if name is not None for x in (name, float(weight))]
+    if not named:
+        return other
+    return F.coalesce(F.element_at(F.create_map(*named), F.coalesce(F.col(level), F.lit(""))), other)
 
 
-def leaf_budgets(leaves: DataFrame, total: float, weights: Mapping[str, Mapping[str, float]],
+def leaf_budgets(leaves: DataFrame, total: float, weights: Weights,
                  max_epochs: float) -> DataFrame:
     """Tokens that each leaf gives to the mix.
 
@@ -96,7 +101,7 @@ def _place(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", "text_key", F.lit(seed), "epochs"), 1)
 
 
-def epoch_plan(sizes: DataFrame, share: float, weights: Mapping[str, Mapping[str, float]], max_epochs: float,
+def epoch_plan(sizes: DataFrame, share: float, weights: Weights, max_epochs: float,
                seed: int) -> DataFrame:
     """For each leaf, its number of whole ``epochs`` and the ``last_place`` that still belongs to one more."""
     leaves = cut_lineage(sizes.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")))
@@ -125,16 +130,17 @@ def epoch_plan(sizes: DataFrame, share: float, weights: Mapping[str, Mapping[str
                        .groupBy(*LEVELS, "epochs").agg(F.max("last_place").alias("last_place")))
 
 
-def mix_sources(docs: DataFrame, share: float = SHARE, weights: Mapping[str, Mapping[str, float]] = WEIGHTS,
+def mix_sources(docs: DataFrame, share: float = SHARE, weights: Weights = WEIGHTS,
                 max_epochs: float = 4, seed: int = 0, domain: Column | None = None, with_texts: bool = True) -> DataFrame:
     """Documents of the mix, with the number of ``copies`` that each gives to it.
 
     ``share`` is the mix's size against that of all documents, in words.  ``weights`` maps a level (domain, lang,
-    source) to the weights of its names: names left out get nothing, and where a level has no weights, all names of
-    a family weigh the same.  A null name counts as the empty name.  ``domain`` is an expression over ``docs``, by
-    default the layout of the text.  The result has the columns of ``docs``, or only doc_id, lang and source without
-    ``with_texts``, then domain, tokens and copies, which replace columns of these names.  The text in
-    which a source's budget ends is part of the mix if at least half of it fits.  Rows that repeat both id and text get the same number of copies.
+    source) to the weights of its names: each name left out gets the weight given for None, or else nothing, and
+    where a level has no weights, all names of a family weigh the same.  A null name counts as the empty name.
+    ``domain`` is an expression over ``docs``, by default the layout of the text.  The result has the columns of
+    ``docs``, or only doc_id, lang and source without ``with_texts``, then domain, tokens and copies, which replace
+    columns of these names.  The text in which a source's budget ends is part of the mix if at least half of it fits.
+    Rows that repeat both id and text get the same number of copies.
     Texts without words have no size: they come with the whole epochs of their source and may come with its last one.
     """
     measured = docs.withColumns({"domain": layout_domain(F.col("text")) if domain is None else domain,
