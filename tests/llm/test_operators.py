@@ -1,5 +1,6 @@
 """Each corpus operator against a plain computation on small rows, odd ones included."""
 
+import gzip
 import random
 from base64 import b32encode
 from collections import Counter
@@ -17,7 +18,7 @@ from tillmatch.llm.repeats import remove_repeats, repeated_starts, repeated_wind
 from tillmatch.llm.simhash import near_duplicates
 from tillmatch.llm.toxicity import score_toxicity
 from tillmatch.llm.url_filter import filter_urls
-from tillmatch.llm.warc import archive_pages_job
+from tillmatch.llm.warc import archive_pages_job, normalise_archives, read_archives, records, write_archives
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -159,6 +160,33 @@ def test_archives_round_trip(spark, tmp_path):
     assert {i: row["refers_to"] for i, row in got.items()} == {0: None, 1: 2, 2: None, 3: 4, 4: None, 5: None}
 
 
+def test_large_archives_stay_whole(spark, tmp_path):
+    """Tables come in many small row groups and read tasks, as those of large archives do."""
+    rng = random.Random(8)
+    pages = spark.createDataFrame([(i, "http://a/", rng.randbytes(400).hex()) for i in range(1500)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{tmp_path}/streams")
+    small_reads = {"parquet.block.size": "20000", "spark.sql.files.maxPartitionBytes": "20000"}
+    for name, value in small_reads.items():
+        spark.conf.set(name, value)
+    try:
+        normalise_archives(spark, f"{tmp_path}/streams", str(tmp_path))
+        got = read_archives(spark, str(tmp_path)).collect()
+    finally:
+        for name in small_reads:
+            spark.conf.unset(name)
+    assert sorted(row["page_id"] for row in got) == list(range(1500))
+    assert len(list(tmp_path.glob("archives/*/part-*"))) == 1
+
+
+def test_archives_are_bounded_by_bytes(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://a/", f"{i:04}" * (1 + i % 3 * 100)) for i in range(300)] + [(300, "http://a/", "y" * 20_000)],
+                                  "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{tmp_path}/streams", per_archive=100, archive_bytes=10_000)
+    sizes = [[len(payload) for _, payload, _ in records(gzip.open(file))] for file in tmp_path.glob("streams/*.gz")]
+    assert sum(map(len, sizes)) == 301 and max(map(len, sizes)) == 100
+    assert all(sum(size) <= 10_000 or len(size) == 1 for size in sizes)
+
+
 def test_mix_reaches_its_size(spark):
     docs = documents(spark, [f"w{i} " * 50 for i in range(200)], ["en", "de"] * 100)
     mixed = mix_sources(docs, share=0.5, weights={"lang": {"en": 3.0, "de": 1.0}}).collect()

@@ -16,6 +16,7 @@ from io import BytesIO
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from tillmatch.sources.tables import read_table
 ship_by_value(__name__)
 
 RECORDS_PER_ARCHIVE = 10_000
+# Payload of an archive's records; archives are read as a whole, so they must fit into a task's memory.
+ARCHIVE_BYTES = 128 << 20
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 MEMBER_SCHEMA = "archive string, record_offset long, record_bytes long, record_id string, member binary"
 PAGE_SCHEMA = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -37,12 +40,14 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*part), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, per_archive: int = RECORDS_PER_ARCHIVE) -> None:
+def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, per_archive: int = RECORDS_PER_ARCHIVE,
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html), each file one gzip stream.
 
     Of rows with equal payloads of at least ``revisit_bytes``, those with the largest page_id are responses with the
     payload, the others revisits that name that page.  Null html is an empty payload; rows without an id count as
-    the smallest.  Line breaks in a URL are percent-encoded.
+    the smallest.  Line breaks in a URL are percent-encoded.  A file has at most ``per_archive`` records, and their
+    payloads at most ``archive_bytes`` or one longer payload.
     """
     payload = text_bytes("html")
     rows = pages.select("page_id", "url", "html", payload_digest(payload).alias("digest"), F.length(payload).alias("size"))
@@ -66,8 +71,17 @@ def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, per_arch
         F.when(revisit, field("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         field("Content-Type", "text/html"), field("Content-Length", F.when(revisit, 0).otherwise(F.col("size"))))
     body = F.when(revisit, "").otherwise(F.coalesce("html", F.lit("")))
-    (rows.select(F.concat(head, F.lit("\r\n\r\n"), body)).write.option("compression", "gzip")
-     .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_archive).text(path))
+    # The writer limits a file by records only, so larger pages go to files of their own with fewer records.
+    steps = [per_archive]
+    while steps[-1] > 1:
+        steps.append(max(1, steps[-1] // 10))
+    fitting = F.coalesce(*[F.when(F.col("size") <= archive_bytes // n, n) for n in steps], F.lit(1))
+    sizes = pages.select(F.length(payload).alias("size"))
+    found = {row["n"] for row in sizes.select(fitting.alias("n")).distinct().collect()}
+    for n in [per_archive, *(n for n in steps[1:] if n in found)]:
+        (rows.where(fitting == n).select(F.concat(head, F.lit("\r\n\r\n"), body))
+         .write.mode("error" if n == per_archive else "append")
+         .option("compression", "gzip").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", n).text(path))
 
 
 def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
@@ -115,14 +129,15 @@ def normalise_archives(spark: SparkSession, path: str, out: str) -> None:
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
              .select(F.regexp_extract("path", r"([^/]+?)(\.warc|\.txt)?\.gz$", 1).alias("archive"), "content"))
-    split = f"{out}/members"
-    files.mapInArrow(split_members, MEMBER_SCHEMA).write.parquet(split)
-    members = spark.read.parquet(split)
+    # Spark reads each input file in one task, and persisted rows stay in the task that made them.  A table could be read
+    # in other portions, and an archive over two tasks would become two files.
+    members = files.mapInArrow(split_members, MEMBER_SCHEMA).persist(StorageLevel.DISK_ONLY)
     # The text writer ends each row with a separator: here the last byte of a member, which is always zero.
     (members.sortWithinPartitions("archive", "record_offset")
      .select("archive", F.expr("substring(member, 1, record_bytes - 1)").cast("string").alias("value"))
-     .write.partitionBy("archive").option("lineSep", "\0").text(f"{out}/archives"))
+     .write.partitionBy("archive").option("lineSep", "\0").option("maxRecordsPerFile", 0).text(f"{out}/archives"))
     members.drop("member").write.parquet(f"{out}/index")
+    members.unpersist(blocking=True)
 
 
 def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
