@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmatch.llm.decontaminate import drop_contaminated
+from tillmatch.llm.decontaminate import cut_passages
 from tillmatch.llm.exact_dedup import drop_duplicates
 from tillmatch.llm.language import drop_undetermined
 from tillmatch.llm.mixing import mix_sources
@@ -39,8 +39,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents with passages of benchmark items."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Cut passages of benchmark items out of the texts, and leave out documents with little else."""
+    return cut_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

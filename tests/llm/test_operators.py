@@ -9,7 +9,7 @@ from hashlib import sha1
 import pytest
 
 import corpus_pipeline
-from tillmatch.llm.decontaminate import benchmark_passages
+from tillmatch.llm.decontaminate import benchmark_passages, cut_passages
 from tillmatch.llm.exact_dedup import exact_duplicates
 from tillmatch.llm.language import drop_undetermined, identify_languages
 from tillmatch.llm.mixing import mix_sources
@@ -101,6 +101,16 @@ def test_benchmark_passages(spark, texts):
     assert found == {3, len(texts)}
 
 
+def test_only_benchmark_passages_are_cut(spark, texts):
+    item = "é" + " ".join(texts[3].split()[20:35])
+    before, after = f"Añb, {texts[4]}: ", f"! {texts[5]} ü"
+    benchmark = spark.createDataFrame([("i", item)], "item_id string, text string")
+    docs = documents(spark, [before + item + after + " " + item.upper().replace("É", "é"), "only " + item, texts[6], None, item + after])
+    got = by_id(cut_passages(docs, benchmark))
+    assert {i: row["text"] for i, row in got.items()} == {0: before + after + " ", 2: texts[6], 3: None, 4: after}
+    assert all(row["n_chars"] == len(row["text"] or "") for row in got.values())
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     parts = {"aa": ["tion", "the", "ing", "and"], "bb": ["keit", "sch", "ung", "der"]}

@@ -10,6 +10,7 @@ such words that are long enough for the shortest window.
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import text_key, portions, read_documents, share, text_bytes, without, words_of
+from tillmatch.llm.documents import WORD_BYTES, text_key, portions, read_documents, share, small, text_bytes, words_of
 from tillmatch.session import ship_by_value
 from tillmatch.sources.tables import read_table
 
 ship_by_value(__name__)
 
 WINDOW_WORDS = 10
+# A text with fewer words left after its passages are cut out is a scrap.
+LEAST_WORDS = 20
 # Text of benchmark items that goes to the executors at once; more items take several passes over the documents.
 BLOCK_BYTES = 16 << 20
 
@@ -143,6 +146,12 @@ class Phrases:
         return origin[index.locate(row)], np.repeat(np.arange(len(found)), found)
 
 
+def byte_spans(text: bytes, spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Start and end in bytes of spans given in words."""
+    words = [word.span() for word in re.finditer(rb"\S+", text.translate(WORD_BYTES))]
+    return [{"start": words[span["start"]][0], "end": words[span["end"] - 1][1]} for span in spans]
+
+
 def find_phrases(shared, last: bool):
     """Add the spans and items that the shared phrases have in each text to those found before."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +186,13 @@ def find_phrases(shared, last: bool):
             columns = {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_words": pa.array(counts),
                        "spans": pa.ListArray.from_arrays(offsets, spans),
                        "items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))}
-            yield pa.record_batch(columns if last else columns | {"bytes": batch["bytes"]})
+            if last:
+                cuts = [byte_spans(text.as_py(), found) if found else []
+                        for text, found in zip(batch["bytes"], columns["spans"].to_pylist())]
+                columns["byte_spans"] = pa.array(cuts, pa.list_(spans.type))
+            else:
+                columns["bytes"] = batch["bytes"]
+            yield pa.record_batch(columns)
     return run
 
 
@@ -187,8 +202,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     Words are runs of ASCII letters, digits and all characters beyond ASCII, with A-Z lower-cased.  A window is
     ``window`` consecutive words of one item, or all words of a shorter item.  Returns doc_id, text_key, n_words,
-    spans (start and end in words, merged where occurrences overlap or touch) and items (ids as text, sorted), one row
-    per row of ``docs``.  Null and empty texts have no words and no spans; items without words or without an id are
+    spans (start and end in words, merged where occurrences overlap or touch), items (ids as text, sorted) and
+    byte_spans (the spans in bytes of the text), one row per row of ``docs``.  Null and empty texts have no words and no spans; items without words or without an id are
     in no document.
     """
     spark = docs.sparkSession
@@ -203,14 +218,38 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         part = items.where(F.pmod(F.xxhash64("item", "bytes"), F.lit(blocks)) == block).collect()
         shared = share(spark, Phrases([(r.item, bytes(r.bytes)) for r in part], window))
         last = block == blocks - 1
-        found = found.mapInArrow(find_phrases(shared, last), schema if last else schema + ", bytes binary")
+        found = found.mapInArrow(find_phrases(shared, last), schema + (
+            ", byte_spans array<struct<start: int, end: int>>" if last else ", bytes binary"))
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` without those that hold a window of any benchmark item."""
+def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
+                 least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with the passages of benchmark items cut out of their texts.
+
+    Documents that hold a passage and have fewer than ``least_words`` words besides are left out.  A column ``n_chars``
+    follows the shorter text.  All else stays as it is.
+    """
     found = benchmark_passages(docs, benchmark, window).where(F.size("spans") > 0)
-    return without(docs, found)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    found = small(found.select("doc_id", "text_key", (F.col("n_words") - hit).alias("left"), "byte_spans")
+                  .dropDuplicates(["doc_id", "text_key"]))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col("doc_id").alias("row_id"), text_key().alias("row_key"))
+    same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("text_key"))
+    rows = rows.join(found, same, "left").where(F.col("left").isNull() | (F.col("left") >= least_words))
+    # what stands between the passages; they begin and end with whole words, so no character is split
+    raw = F.col("row.text").cast("binary")
+    starts = F.concat(F.array(F.lit(0)), F.col("byte_spans.end"))
+    ends = F.concat(F.col("byte_spans.start"), F.array(F.length(raw)))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(raw, start + 1, end - start).cast("string"))
+    cut = F.col("byte_spans").isNotNull()
+    rows = rows.withColumn("row", F.col("row").withField(
+        "text", F.when(cut, F.array_join(pieces, "")).otherwise(F.col("row.text"))))
+    if "n_chars" in docs.columns:
+        size = F.char_length("row.text").cast(docs.schema["n_chars"].dataType)
+        rows = rows.withColumn("row", F.col("row").withField("n_chars", F.when(cut, size).otherwise(F.col("row.n_chars"))))
+    return rows.select("row.*")
 
 
 def benchmark_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
