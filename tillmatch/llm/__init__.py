@@ -11,6 +11,9 @@
 ``quality``        boosted trees over document statistics
 ``toxicity``       subword embeddings with a linear softmax
 ``mixing``         target weights over domains, languages and sources
+``ranked_search``  the best documents for each item of a query set
+``periodic``       stretches that repeat with a short period
+``personal_data``  addresses and numbers of persons
 =================  =========================================================
 
 Operators take DataFrames and options; each module's ``*_job(spark, base_dir)`` applies its operator to the
