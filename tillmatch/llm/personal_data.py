@@ -33,8 +33,11 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1
 # Neighbours by edge: the token right before, the one right after, and repeated or similar ones.
 BEFORE, AFTER, SKIP = EDGE_KINDS = range(3)
-FEATURES = 1 << 16
 CERTAIN = 30.0
+# Features of fewer tokens are not learned.
+RARE = 5
+# Tokens of one document that are learned from, evenly spaced.
+EXAMPLES = 100
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -126,7 +129,7 @@ class Graph:
             i = len(self.places)
             before = text[max(done, start - 40):start].split()[-1:]
             after = text[end:end + 40].split()[:1]
-            self.features.append([crc32(f"{k} {v}".encode()) % (FEATURES - 1) + 1 for k, v in enumerate(
+            self.features.append([crc32(f"{k} {v}".encode()) for k, v in enumerate(
                 ["", *form(inner), *(shape(w) if MARKED.search(w) else w.lower() for w in before or [""]),
                  *(shape(w) if MARKED.search(w) else w.lower() for w in after or [""])])])
             self.labels.append(covered[0][1] + 1 if covered else 0)
@@ -154,24 +157,28 @@ def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             graph = Graph(text)
             if graph.labels:
+                # long lists of numbers count no more than other texts
+                some = slice(None, None, -(-len(graph.labels) // EXAMPLES))
+                around = neighbours(graph).reshape(-1, len(EDGE_KINDS) * LABELS)[some].tolist()
                 yield pa.record_batch([
-                    pa.array([doc] * len(graph.labels), pa.int64()), pa.array(range(len(graph.labels)), pa.int64()),
-                    pa.array(graph.labels, pa.int32()), pa.array(graph.features, pa.list_(pa.int32())),
-                    pa.array(neighbours(graph).reshape(-1, len(EDGE_KINDS) * LABELS).tolist(), pa.list_(pa.int8()))],
-                    ["doc_id", "token", "label", "features", "neighbours"])
+                    pa.array([doc] * len(around), pa.int64()), pa.array(range(len(around)), pa.int64()),
+                    pa.array(graph.labels[some], pa.int32()), pa.array(graph.features[some], pa.list_(pa.int64())),
+                    pa.array(around, pa.list_(pa.int8()))], ["doc_id", "token", "label", "features", "neighbours"])
 
 
 class Field:
     """Weights of features and edges.  An edge's weights lie by the label of its first token, then of its second."""
 
     def __init__(self):
-        self.unary = np.zeros((FEATURES, LABELS))
+        self.known, self.unary = np.array([-1]), np.zeros((1, LABELS))
         self.pairs = np.zeros((len(EDGE_KINDS), LABELS, LABELS))
 
     def learn(self, labels: np.ndarray, features: np.ndarray, around: np.ndarray, steps: int = 150, decay: float = 1e-4) -> None:
         """Fit each token's label to its features and its neighbours' labels, all tokens at once."""
+        _, which, seen = np.unique(features, return_inverse=True, return_counts=True)
+        features = np.where(seen[which].reshape(features.shape) < RARE, -1, features)
         hidden = features.copy()
-        hidden[:, 1:4] = 0
+        hidden[:, 1:4] = -1
         features, labels, around = np.r_[features, hidden], np.r_[labels, labels], np.r_[around, around].astype(float)
         known, ids = np.unique(features, return_inverse=True)
         ids = ids.reshape(features.shape)
@@ -188,8 +195,13 @@ class Field:
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope ** 2 - square)
                 weights += 0.1 * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
-        unary[known == 0] = 0
-        self.unary[known], self.pairs = unary, pairs
+        unary[0] = 0  # that of hidden features
+        self.known, self.unary, self.pairs = known, unary, pairs
+
+    def own_scores(self, features: list[list[int]]) -> np.ndarray:
+        """What the features of each token say of its label; unknown features say nothing."""
+        at = np.searchsorted(self.known, features) % len(self.known)
+        return self.unary[np.where(self.known[at] == features, at, 0)].sum(1)
 
     @staticmethod
     def _chances(scores: np.ndarray) -> np.ndarray:
@@ -222,7 +234,7 @@ class Field:
     def further_spans(self, text: str, graph: Graph, least: float) -> list[tuple[int, int, int]]:
         """Spans of tokens beyond the patterns' finds, touching ones of one kind joined."""
         labels = np.array(graph.labels)
-        own = self.unary[np.array(graph.features)].sum(1) + CERTAIN * np.eye(LABELS)[labels] * (labels > 0)[:, None]
+        own = self.own_scores(graph.features) + CERTAIN * np.eye(LABELS)[labels] * (labels > 0)[:, None]
         chances = self.beliefs(own, np.array(graph.edges, np.int64).reshape(-1, 3))
         kinds = np.where((labels == 0) & (chances.max(1) >= least), chances.argmax(1), 0)
         spans, joined = [], -2
@@ -243,7 +255,7 @@ def learn_field(docs: DataFrame, sample_docs: int, sample_tokens: int) -> Field:
     n = docs.count()
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(1_000_000 * sample_docs // max(n, 1))
     rows = known.where(part).mapInArrow(
-        examples, "doc_id long, token long, label int, features array<int>, neighbours array<byte>")
+        examples, "doc_id long, token long, label int, features array<long>, neighbours array<byte>")
     some = rows.orderBy(F.xxhash64("doc_id", "token"), "doc_id", "token", "label").limit(sample_tokens).toArrow()
     if some.num_rows:
         wide = [some[c].combine_chunks().flatten().to_numpy().reshape(some.num_rows, -1) for c in ("features", "neighbours")]
@@ -275,7 +287,8 @@ def find_personal_data(docs: DataFrame, least: float = 0.9, sample_docs: int = 2
 
     A span has a start, a kind (email, ip, card or phone) and an end, in characters; spans come by start, then kind.
     Certain ones are always among all; further ones have a chance of ``least`` or more.  Null and empty texts have none.
-    The field learns from about ``sample_docs`` documents and at most ``sample_tokens`` tokens; tables without any full
+    The field learns from about ``sample_docs`` documents and at most ``sample_tokens`` tokens, 100 of
+    one document; tables without any full
     form teach it nothing, and it then adds no spans.
     """
     field = learn_field(docs, sample_docs, sample_tokens)
