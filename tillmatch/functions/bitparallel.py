@@ -1,13 +1,10 @@
 """Bit-parallel text comparisons over whole Arrow batches of pairs.
 
-The pair searches compare each distinct name with many catalog texts.  Two
-classic bit-vector algorithms keep one column of their dynamic-programming
-table in a 64-bit word when the shorter text (the *pattern*) has at most 64
-characters, so each character of the longer text (the *text*) costs a few word
-operations:
-
-* edit distance: Myers (1999), in the global form of Hyyrö (2001);
-* longest common subsequence: Crochemore, Iliopoulos, Pinzon and Reid (2001).
+The pair searches compare each distinct name with many catalog texts.  The
+longest common subsequence of Crochemore, Iliopoulos, Pinzon and Reid (2001)
+keeps one column of its dynamic-programming table in a 64-bit word when the
+shorter text (the *pattern*) has at most 64 characters, so each character of
+the longer text (the *text*) costs a few word operations.
 
 numpy applies every word operation to all pairs of a batch at once.  A batch
 repeats the same few texts many times (a name meets every SKU, an SKU meets
@@ -174,44 +171,6 @@ def _active_from(t_len: np.ndarray, width: int) -> np.ndarray:
     return np.searchsorted(t_len, np.arange(width), side="right")
 
 
-def edit_scan(batch: PairBatch, run: np.ndarray) -> np.ndarray:
-    """Edit distance of the pairs ``run`` (from ``word_pairs``), in the order given."""
-    masks = batch.masks()
-    out = np.zeros(len(batch.p_len), dtype=np.int64)
-    for sel, grid in batch.chunks(run):
-        n = len(sel)
-        tl = batch.t_len[sel]
-        pv = np.full(n, _ALL)
-        mv = np.zeros(n, dtype=np.uint64)
-        eq, xv, xh, ph = (np.empty(n, dtype=np.uint64) for _ in range(4))
-        first = _active_from(tl, grid.shape[0])
-        for j in range(grid.shape[0]):
-            s = first[j]
-            pv_s, mv_s, e, x, h, p = pv[s:], mv[s:], eq[s:], xv[s:], xh[s:], ph[s:]
-            np.take(masks, grid[j, s:], out=e)
-            np.bitwise_or(e, mv_s, out=x)
-            np.bitwise_and(e, pv_s, out=h)
-            np.add(h, pv_s, out=h)
-            np.bitwise_xor(h, pv_s, out=h)
-            np.bitwise_or(h, e, out=h)
-            np.bitwise_or(h, pv_s, out=p)
-            np.invert(p, out=p)
-            np.bitwise_or(p, mv_s, out=p)
-            # e becomes the negative horizontal delta pv & xh
-            np.bitwise_and(pv_s, h, out=e)
-            np.left_shift(p, _ONE, out=p)
-            np.bitwise_or(p, _ONE, out=p)
-            np.left_shift(e, _ONE, out=e)
-            np.bitwise_or(x, p, out=pv_s)
-            np.invert(pv_s, out=pv_s)
-            np.bitwise_or(pv_s, e, out=pv_s)
-            np.bitwise_and(p, x, out=mv_s)
-        # the last column from its vertical deltas: text length, plus ups, minus downs
-        wm = _width_mask(batch.p_len[sel])
-        out[sel] = tl + np.bitwise_count(pv & wm).astype(np.int64) - np.bitwise_count(mv & wm).astype(np.int64)
-    return out[run]
-
-
 def lcs_scan(batch: PairBatch, run: np.ndarray) -> np.ndarray:
     """Longest common subsequence length of the pairs ``run``, in the order given."""
     masks = batch.masks()

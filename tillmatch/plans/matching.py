@@ -19,7 +19,7 @@ fanned out to the sales lines with one join (``MatchRun.fan_out``).
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
 from tillmatch.functions import text_sql as S
-from tillmatch.functions.bitparallel import WORD
-from tillmatch.functions.edit import edit_distance
 from tillmatch.functions.fuzzy import fuzzy_ratio
 from tillmatch.functions.tokens import common_token_count, significant_tokens, token_hit, word_tokens
 from tillmatch.operators.candidates import (
@@ -36,8 +34,9 @@ from tillmatch.operators.candidates import (
 )
 from tillmatch.operators.fanout import attach, join_null_safe
 from tillmatch.plans.prepare import prepare_catalog, tag_brand, text_features
-from tillmatch.session import cut_lineage
-from tillmatch.sources.tables import Tables
+from tillmatch.session import cut_lineage, new_work_path
+from tillmatch.sources.stage_files import nullable, read_score_csv, write_score_csv
+from tillmatch.sources.tables import Tables, stored
 
 NAME_FEATURES = [
     "is_name_only_alphanum", "is_name_only_alphabet", "clean_name", "clean_name_alphanum",
@@ -149,34 +148,27 @@ class MatchRun:
 
         Catalog rows are numbered by their tie-break in ``_rank``.  Only distinct
         catalog texts are scored, each with its smallest rank: equal texts are
-        equally far from every key, so the winner is unchanged.  Keys of up to
-        one machine word use the built-in ``levenshtein``; longer keys use the
-        bit-parallel distance, which costs one step per character of the key
-        instead of one per cell of the table.  A null distance (no usable
-        text) sorts after every real one.
+        equally far from every key, so the winner is unchanged.  A null distance
+        (no usable text) sorts after every real one.
         """
         texts = cat.groupBy(cat_col).agg(F.min("_rank").alias("_rank"))
-        long_key = F.length(key_col) > WORD
-        # both parts are sized from one counting pass; the catalog rows bound its distinct texts
-        n_cat = bounded_count(cat, self.cfg.broadcast_max_rows * 64)
-        sizes = keys.agg(F.count_if(~long_key).alias("short"), F.count_if(long_key).alias("long")).first()
-        winners = []
-        for part, distance, n_keys in ((keys.where(~long_key), F.levenshtein, sizes["short"]),
-                                       (keys.where(long_key), edit_distance, sizes["long"])):
-            pairs = pair_with_catalog(part.select(key_col), texts, [key_col], self.cfg, n_cat, n_keys)
-            dist = F.coalesce(distance(F.col(key_col), F.col(cat_col)), F.lit(_NULL_TIER))
-            winners.append(best_packed(pairs, [key_col], pack(dist, F.col("_rank"))))
-        return winners[0].unionByName(winners[1])
+        pairs = pair_with_catalog(keys.select(key_col), texts, [key_col], self.cfg, self.catalog_rows)
+        dist = F.coalesce(F.levenshtein(F.col(key_col), F.col(cat_col)), F.lit(_NULL_TIER))
+        return best_packed(pairs, [key_col], pack(dist, F.col("_rank")))
+
+    def search_by_edit(self, keys: DataFrame, cat: DataFrame) -> DataFrame:
+        """Winner of each cleaned name in ``keys`` among the rows ``cat`` of the ranked catalog."""
+        return self._nearest(keys, ALNUM, cat, "clean_sku_alphanum")
+
+    @cached_property
+    def edit_winners(self) -> DataFrame:
+        return cut_lineage(self.search_by_edit(self._keys([ALNUM]), self.ranked_catalog))
 
     @cached_property
     def edit_best(self) -> DataFrame:
         """Per cleaned alphanumeric name: the catalog row nearest by edit distance."""
-        cat = self.ranked_catalog
-        texts = cat.select("_rank", "clean_sku_alphanum")
-        best = self._nearest(self._keys([ALNUM]), ALNUM, texts, "clean_sku_alphanum")
-        payload = cat.select("_rank", "sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
-        best = best.join(self._dim(payload), "_rank")
-        return cut_lineage(best.select(
+        payload = self.ranked_catalog.select("_rank", "sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
+        return self.edit_winners.join(self._dim(payload), "_rank").select(
             ALNUM,
             F.col("product_sku").alias("result_sku_lev"),
             F.col("sku_id").alias("result_sku_id_lev"),
@@ -185,33 +177,31 @@ class MatchRun:
             F.when(F.col("_tier") < _NULL_TIER, F.col("_tier")).alias("lev_dist_lev"),
             common_token_count(F.col(ALNUM), F.col("clean_sku_alphanum")).alias("cnt_common_tokens_lev"),
             token_hit(F.col(ALNUM), F.col("clean_sku"), self.cfg).alias("is_name_token_present_in_sku_lev"),
-        ))
+        )
 
     # best by fuzzy ratio ------------------------------------------------------------------------
 
-    def _fuzzy_candidates(self, keys: DataFrame, n_keys: int) -> list[tuple[DataFrame, bool, float | None]]:
-        """Candidate pairs in four disjoint groups of keys: ``(pairs, same_brand, min_ratio)``.
+    def _fuzzy_candidates(self, keys: DataFrame, n_keys: int, ranked: DataFrame,
+                          foreign: bool) -> list[tuple[DataFrame, bool]]:
+        """Candidate pairs in disjoint groups of keys, each with whether brand and tag agree.
 
         ``n_keys`` counts ``keys`` and sizes every group; the catalog row count
-        bounds the catalog texts.
+        bounds the catalog texts.  ``foreign`` says that tags may name brands
+        without any SKU; only then is there a group for them.
         """
         cfg = self.cfg
         n_cat = self.catalog_rows
         # rows with equal brand and match text score alike against every key: keep the smallest rank
-        cat = self.ranked_catalog.groupBy("brand", "match_text").agg(F.min("_rank").alias("_rank"))
-        parts = [ALNUM, "possible_brand"]
+        cat = ranked.groupBy("brand", "match_text").agg(F.min("_rank").alias("_rank"))
+        parts = FUZZY_KEY
         tagged = keys.where(F.col("possible_brand").isNotNull())
         untagged = keys.where(F.col("possible_brand").isNull())
         brands = cat.select(F.col("brand").alias("possible_brand")).where(F.col("possible_brand").isNotNull()).distinct()
 
-        # tagged names: their brand's SKUs always exist and always rank first
+        # tagged names: their brand's SKUs always rank first
         own = spread_keys(tagged.join(self._dim(brands), "possible_brand", "left_semi"), parts, 64, cfg, n_keys)
         same_brand = own.join(self._dim(cat), own.possible_brand == cat.brand).drop("brand")
 
-        # tagged names whose brand has no SKU: any SKU with ratio at or above the cross-brand cutoff
-        orphan = tagged.join(self._dim(brands), "possible_brand", "left_anti")
-        orphan_pairs = pair_with_catalog(orphan, cat, parts, cfg, n_cat, n_keys).drop("brand")
-
         # untagged names: SKUs sharing a significant token with the name
         name_tok = spread_keys(untagged, parts, 64, cfg, n_keys).select(
             *parts, F.explode(F.array_distinct(significant_tokens(F.col(ALNUM), cfg))).alias("_tok")
@@ -225,46 +215,59 @@ class MatchRun:
         # (the brand of every untagged key is null, so the name text alone identifies it)
         rest = untagged.join(hit_ids.select(ALNUM).distinct(), ALNUM, "left_anti")
         rest_pairs = pair_with_catalog(rest, cat, parts, cfg, n_cat, n_keys).drop("brand")
-
-        return [(same_brand, True, None), (orphan_pairs, False, cfg.cross_brand_ratio),
-                (hits, False, None), (rest_pairs, False, None)]
-
-    @cached_property
-    def fuzzy_best(self) -> DataFrame:
-        """Per (cleaned alphanumeric name, brand tag): the preferred SKU by brand, token hit and ratio."""
-        keys = self._keys(FUZZY_KEY).select(*FUZZY_KEY)
+        groups = [(same_brand, True), (hits, False), (rest_pairs, False)]
+        if foreign:
+            # tags without a SKU: any SKU that reaches the cross-brand cutoff.  Lengths alone bound the ratio, which
+            # rules most pairs out before they are scored
+            orphan = tagged.join(self._dim(brands), "possible_brand", "left_anti")
+            pairs = pair_with_catalog(orphan, cat, parts, cfg, n_cat, n_keys).drop("brand")
+            one, other = F.length(ALNUM), F.length("match_text")
+            bound = F.rint(200.0 * F.least(one, other) / (one + other))
+            scored = pairs.where(bound >= cfg.cross_brand_ratio)
+            groups.append((scored.where(fuzzy_ratio(F.col(ALNUM), F.col("match_text")) >= cfg.cross_brand_ratio), False))
+        return groups
+
+    def search_by_fuzzy(self, keys: DataFrame, ranked: DataFrame, foreign: bool = False) -> DataFrame:
+        """Winner of each (cleaned name, brand tag) in ``keys`` by brand, token hit and ratio."""
+        keys = keys.select(*FUZZY_KEY)
         winners = []
-        # every group below is a subset of these keys: their count bounds each group's size
-        n_keys = keys.count()
-        for pairs, same, min_ratio in self._fuzzy_candidates(keys, n_keys):
+        for pairs, same in self._fuzzy_candidates(keys, keys.count(), ranked, foreign):
             scored = pairs.withColumn("_ratio", fuzzy_ratio(F.col(ALNUM), F.col("match_text"))).withColumn(
                 "_hit", token_hit(F.col(ALNUM), F.col("match_text"), self.cfg)
             )
-            if min_ratio is not None:
-                scored = scored.where(F.col("_ratio") >= min_ratio)
             # tier: brand (0 same, 1 other), then hit (0 true, 1 false, 2 null), then 100 - ratio (101 null)
             hit_code = F.when(F.col("_hit"), 0).when(~F.col("_hit"), 1).otherwise(2)
             ratio_code = F.coalesce((F.lit(100.0) - F.col("_ratio")).cast("long"), F.lit(101))
             tier = (F.lit(0 if same else 1) * 3 + hit_code) * 102 + ratio_code
             winners.append(best_packed(scored, FUZZY_KEY, pack(tier, F.col("_rank"))))
-        best = winners[0]
-        for w in winners[1:]:
-            best = best.unionByName(w)
-        payload = self.ranked_catalog.select("_rank", "sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
-        best = best.join(self._dim(payload), "_rank")
+        return reduce(DataFrame.unionByName, winners)
+
+    def describe_fuzzy(self, winners: DataFrame) -> DataFrame:
+        """Winners of the fuzzy search with the texts and scores of their catalog rows."""
+        payload = self.ranked_catalog.select("_rank", "sku_id", "product_sku", "brand", "clean_sku", "clean_sku_alphanum")
         ratio_code = F.col("_tier") % 102
         hit_code = F.floor(F.col("_tier") / 102) % 3
-        return cut_lineage(best.select(
+        return winners.join(self._dim(payload), "_rank").select(
             *FUZZY_KEY,
             F.col("sku_id").alias("result_sku_id_fuzzy"),
             F.col("product_sku").alias("result_sku_fuzzy"),
+            F.col("brand").alias("_brand_fuzzy"),
             F.col("clean_sku_alphanum").alias("result_clean_sku_fuzzy"),
             F.when(ratio_code <= 100, (F.lit(100) - ratio_code).cast("double")).alias("fuzzy_ratio"),
             F.when(hit_code < 2, hit_code == 0).alias("is_token_hit"),
             F.levenshtein(F.col(ALNUM), F.col("clean_sku_alphanum")).cast("long").alias("lev_dist_fuzzy"),
             token_hit(F.col(ALNUM), F.col("clean_sku"), self.cfg).alias("is_name_token_present_in_sku_fuzzy"),
             common_token_count(F.col(ALNUM), F.col("clean_sku")).alias("cnt_common_tokens_fuzzy"),
-        ))
+        )
+
+    @cached_property
+    def fuzzy_winners(self) -> DataFrame:
+        return cut_lineage(self.search_by_fuzzy(self._keys(FUZZY_KEY), self.ranked_catalog))
+
+    @cached_property
+    def fuzzy_best(self) -> DataFrame:
+        """Per (cleaned alphanumeric name, brand tag): the preferred SKU by brand, token hit and ratio."""
+        return self.describe_fuzzy(self.fuzzy_winners)
 
     # best by compact-key similarity -------------------------------------------------------------
 
@@ -278,14 +281,19 @@ class MatchRun:
         )
         return cut_lineage(with_rank(cat, F.col("sku_id")))
 
+    def search_by_similarity(self, keys: DataFrame, cat: DataFrame) -> DataFrame:
+        """Winner of each compact key in ``keys`` among the rows ``cat`` of the similarity catalog."""
+        return self._nearest(keys, "_key5", cat, "_sku_key")
+
+    @cached_property
+    def similarity_winners(self) -> DataFrame:
+        return cut_lineage(self.search_by_similarity(self._keys(["_key5"]), self.similarity_catalog))
+
     @cached_property
     def similarity_best(self) -> DataFrame:
         """Per compact name key: the catalog row nearest by edit distance between compact keys."""
-        cat = self.similarity_catalog
-        best = self._nearest(self._keys(["_key5"]), "_key5", cat.select("_rank", "_sku_key"), "_sku_key")
-        best = best.join(self._dim(cat), "_rank")
         longest = F.greatest(F.length("_key5"), F.col("_raw_len"))
-        return cut_lineage(best.select(
+        return self.similarity_winners.join(self._dim(self.similarity_catalog), "_rank").select(
             "_key5",
             (F.lit(1.0) - F.try_divide(F.col("_tier").cast("double"), longest.cast("double"))).alias("string_similarity"),
             F.col("product_sku").alias("Best_A_strings_raw"),
@@ -293,7 +301,7 @@ class MatchRun:
             F.col("brand").alias("Best_A_Brand"),
             F.col("sku_type").alias("Best_A_Type"),
             F.col("formula").alias("Best_A_Formula"),
-        ))
+        )
 
     # per-name tables and fan-out ----------------------------------------------------------------
 
@@ -351,7 +359,7 @@ def acceptance_flag(cfg: MatchConfig = DEFAULT_CONFIG) -> F.Column:
 # Jobs over a folder of input tables -------------------------------------------------------------
 
 def nearest_by_edit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return MatchRun.from_tables(spark, base_dir).nearest_by_edit()
+    return stored(MatchRun.from_tables(spark, base_dir).nearest_by_edit(), "edit-matches")
 
 
 def best_by_fuzzy_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -359,11 +367,15 @@ def best_by_fuzzy_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def match_evidence_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return MatchRun.from_tables(spark, base_dir).match_evidence()
+    return stored(MatchRun.from_tables(spark, base_dir).match_evidence(), "evidence")
 
 
 def best_by_similarity_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return MatchRun.from_tables(spark, base_dir).best_by_similarity()
+    """Similarity matches, exported as CSV with a header and read back."""
+    matches = MatchRun.from_tables(spark, base_dir).best_by_similarity()
+    path = new_work_path(spark, "similarity")
+    write_score_csv(matches, path)
+    return read_score_csv(spark, path, nullable(matches.schema), {})
 
 
 # Reference SQL (DuckDB, over the input tables) -------------------------------------------------

@@ -18,7 +18,7 @@ from tillmatch.functions import text_sql as S
 from tillmatch.operators.fanout import attach
 from tillmatch.operators.patterns import last_matching_label
 from tillmatch.session import cut_lineage
-from tillmatch.sources.tables import Tables
+from tillmatch.sources.tables import Tables, stored
 
 NAME_COLUMNS = [
     "product_id", "product_name", "is_name_only_alphanum", "is_name_only_alphabet", "clean_name",
@@ -142,11 +142,11 @@ def rewrite_names(pos_names: DataFrame, rules: Sequence[tuple[str, str]] = T.DEF
 
 def prepare_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return prepare_names(t.pos_names(["line_id", "product_name"]), t.catalog(), t.brand_aliases())
+    return stored(prepare_names(t.pos_names(["line_id", "product_name"]), t.catalog(), t.brand_aliases()), "names")
 
 
 def prepare_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare_catalog(Tables(spark, base_dir).catalog())
+    return stored(prepare_catalog(Tables(spark, base_dir).catalog()), "catalog")
 
 
 def prepare_names_coarse_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from tillmatch.operators.fanout import join_null_safe
 from tillmatch.operators.patterns import flag_any_term
 from tillmatch.plans.matching import ALNUM, FUZZY_KEY, MatchRun
 from tillmatch.session import cut_lineage
+from tillmatch.sources.tables import stored
 
 OTHERS = "Others"
 
@@ -147,4 +148,4 @@ def resolve_products(pos_names: DataFrame, catalog: DataFrame, brand_aliases: Da
 
 
 def resolve_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Resolver.from_tables(spark, base_dir).resolve()
+    return stored(Resolver.from_tables(spark, base_dir).resolve(), "results")

@@ -20,7 +20,7 @@ from tillmatch.operators.candidates import bounded_count
 from tillmatch.operators.fanout import attach
 from tillmatch.operators.ordering import running_total
 from tillmatch.plans.resolve import OTHERS, Resolver
-from tillmatch.sources.tables import Tables
+from tillmatch.sources.tables import Tables, stored
 
 POS_COLUMNS = ["line_id", "upload_id", "sheet_row", "product_name", "outlet_code", "qty", "sold_at", "loaded_at"]
 
@@ -60,6 +60,12 @@ def dedupe_redelivered_uploads(pos_names: DataFrame, uploads: DataFrame,
     return pos_names.join(_small(keep, cfg), "upload_id", "left_semi").select(*POS_COLUMNS)
 
 
+def unknown_upload_lines(pos_names: DataFrame, uploads: DataFrame, cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Lines that no known delivery brought."""
+    known = uploads.select("upload_id").distinct()
+    return pos_names.join(_small(known, cfg), "upload_id", "left_anti").select(*POS_COLUMNS)
+
+
 def upload_row_check(pos_names: DataFrame, uploads: DataFrame) -> DataFrame:
     """Declared against loaded rows per upload, with a status."""
     loaded = pos_names.groupBy("upload_id").agg(
@@ -136,7 +142,9 @@ def assign_row_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_redelivered_uploads_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the latest deliveries; lines of unknown uploads go to a quarantine table."""
     t = Tables(spark, base_dir)
+    stored(unknown_upload_lines(t.pos_names(), t.uploads()), "unknown-upload-lines")
     return dedupe_redelivered_uploads(t.pos_names(), t.uploads())
 
 
@@ -147,7 +155,7 @@ def upload_row_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_bad_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return quarantine_bad_names(t.pos_names(["line_id", "upload_id", "product_name"]), t.uploads())
+    return stored(quarantine_bad_names(t.pos_names(["line_id", "upload_id", "product_name"]), t.uploads()), "quarantine")
 
 
 def sku_monthly_qty_job(spark: SparkSession, base_dir: str) -> DataFrame:

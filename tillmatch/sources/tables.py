@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmatch.session import new_work_path
+
 POS_NAMES = "pos_names"
 CATALOG = "catalog_skus"
 BRAND_ALIASES = "brand_aliases"
@@ -17,6 +19,9 @@ DENY_TERMS = "deny_terms"
 OUTLETS = "outlets"
 UPLOADS = "upload_files"
 REVIEWS = "reviewed_matches"
+CATALOG_CHANGES = "catalog_changes"
+RULE_CHANGES = "rule_changes"
+LISTINGS = "shop_listings"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -29,6 +34,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table to a new folder of the shared work folder; returns what was written."""
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Tables:
     """The inputs of one run, read lazily from ``base_dir``."""
 
@@ -59,3 +71,12 @@ class Tables:
 
     def reviews(self) -> DataFrame:
         return self.read(REVIEWS)
+
+    def catalog_changes(self) -> DataFrame:
+        return self.read(CATALOG_CHANGES)
+
+    def rule_changes(self) -> DataFrame:
+        return self.read(RULE_CHANGES)
+
+    def listings(self) -> DataFrame:
+        return self.read(LISTINGS)
