@@ -3,14 +3,15 @@
 ``approx_distinct_names`` uses HyperLogLog++ sketches, merged across tasks.
 ``approx_top_names`` finds heavy hitters from per-name counts that are combined
 map-side, so a name held by a third of all lines is never shipped line by line.
-``approx_nearest_by_edit`` only scores the catalog rows that share a character
-trigram with a name, falling back to the whole catalog for names with none.
+``approx_nearest_by_edit`` only scores the catalog texts that share one of a
+name's rarest character trigrams, and the whole catalog for names without any.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillmatch.config import DEFAULT_CONFIG, MatchConfig
 from tillmatch.functions import text as T
@@ -52,19 +53,31 @@ def single_spaced(text: F.Column) -> F.Column:
     return F.regexp_replace(text, " +", " ")
 
 
-def approx_nearest_by_edit(run: MatchRun, cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Nearest SKU by edit distance among SKUs sharing a trigram with the name.
+def rare_gram_pairs(keys: DataFrame, texts: DataFrame, run: MatchRun, grams: int) -> DataFrame:
+    """Names with the catalog texts that hold one of the ``grams`` trigrams of the name that fewest texts hold.
 
-    Same columns as the exact search.  A name sharing no trigram with any SKU
-    is compared with the whole catalog, so every name gets a winner.
+    The index has one row per trigram and catalog text and doesn't grow with the names.
+    """
+    index = texts.select("_rank", F.explode(trigrams(single_spaced(F.col("clean_sku_alphanum")))).alias("_g"))
+    index = cut_lineage(index.withColumn("_texts", F.count("*").over(Window.partitionBy("_g"))))
+    own = keys.select(ALNUM, F.explode(trigrams(single_spaced(F.col(ALNUM)))).alias("_g"))
+    held = own.join(run._dim(index.select("_g", "_texts").distinct()), "_g")
+    rarest = held.withColumn("_n", F.row_number().over(Window.partitionBy(ALNUM).orderBy("_texts", "_g"))).where(F.col("_n") <= grams)
+    return rarest.select(ALNUM, "_g").join(run._dim(index.select("_g", "_rank")), "_g").select(ALNUM, "_rank").distinct()
+
+
+def approx_nearest_by_edit(run: MatchRun, cfg: MatchConfig = DEFAULT_CONFIG, grams: int = 5) -> DataFrame:
+    """Nearest SKU by edit distance among SKUs that share a rare trigram with the name.
+
+    Same columns as the exact search.  More ``grams`` compare more pairs and miss fewer winners.  A name sharing no
+    trigram with any SKU is compared with the whole catalog, so every name gets a winner.
     """
     keys = run._keys([ALNUM]).select(ALNUM)
-    cat = run.ranked_catalog.select("_rank", "clean_sku_alphanum").where(F.col("clean_sku_alphanum").isNotNull())
-    sku_grams = cat.select("_rank", F.explode(trigrams(single_spaced(F.col("clean_sku_alphanum")))).alias("_g"))
-    name_grams = keys.select(ALNUM, F.explode(trigrams(single_spaced(F.col(ALNUM)))).alias("_g"))
-    blocked = name_grams.join(run._dim(sku_grams), "_g").select(ALNUM, "_rank").distinct()
-    blocked = blocked.join(run._dim(cat), "_rank")
-    rest = keys.join(blocked.select(ALNUM).distinct(), ALNUM, "left_anti")
+    cat = run.ranked_catalog.where(F.col("clean_sku_alphanum").isNotNull())
+    cat = cut_lineage(cat.groupBy("clean_sku_alphanum").agg(F.min("_rank").alias("_rank")))
+    found = cut_lineage(rare_gram_pairs(keys, cat, run, grams))
+    blocked = found.join(run._dim(cat), "_rank")
+    rest = keys.join(found.select(ALNUM).distinct(), ALNUM, "left_anti")
     pairs = blocked.unionByName(pair_with_catalog(rest, cat, [ALNUM], cfg).select(ALNUM, "_rank", "clean_sku_alphanum"))
     best = best_packed(pairs, [ALNUM], pack(F.levenshtein(F.col(ALNUM), F.col("clean_sku_alphanum")), F.col("_rank")))
     payload = run.ranked_catalog.select("_rank", "sku_id", "product_sku", "clean_sku", "clean_sku_alphanum")
