@@ -10,8 +10,10 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tillmatch.functions.fuzzy import ratio_values
+from tillmatch.plans.custom import best_match, match_with_given_tags
 from tillmatch.plans.matching import MatchRun
 from tillmatch.plans.prepare import prepare_catalog, prepare_names
 from tillmatch.plans.resolve import Resolver
@@ -211,3 +213,53 @@ def test_no_row_at_a_time_python_udf(spark, tables):
     pos, cat, aliases, deny = tables
     plan = Resolver(MatchRun(pos, cat, aliases, deny)).resolve()._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
+
+
+def test_best_match_ignores_word_order_by_default(spark, tables, prepared):
+    pos, cat, aliases, deny = tables
+    names, pcat = prepared
+    want = {}
+    for r in names.itertuples():
+        if isnull(r.clean_name_alphanum):
+            continue
+        found = []
+        for c in pcat.itertuples():
+            known = not any(isnull(x) for x in (c.clean_sku_alphanum, c.brand, c.type))
+            own, other = words(r.clean_name_alphanum), words(f"{c.clean_sku_alphanum} {c.brand} {c.type}") if known else set()
+            score = (len(own & other) / len(own | other) if own | other else 0.0) if known else None
+            distance = None if isnull(c.clean_sku_alphanum) else lev(r.clean_name_alphanum, c.clean_sku_alphanum)
+            found.append(((score is None, -(score or 0)), (distance is None, distance or 0), c.sku_id, score))
+        want[r.product_id] = min(found)[2:]
+    got = {r.product_id: (r.sku_id, r.score) for r in best_match(MatchRun(pos, cat, aliases, deny)).collect()}
+    assert got == want
+
+
+def test_best_match_takes_another_score_and_order(spark, tables):
+    run = MatchRun(*tables)
+    got = best_match(run, F.levenshtein, lambda: [F.col("score"), F.col("clean_sku_alphanum"), F.col("sku_id")],
+                     sku_text="clean_sku_alphanum", prepare=lambda text: text)
+    want = {r.product_id: (r.result_sku_id_lev, r.lev_dist_lev) for r in run.nearest_by_edit().collect()}
+    assert {r.product_id: (r.sku_id, r.score) for r in got.collect()} == want
+
+
+def test_given_tags_may_name_unknown_brands(spark, tables, prepared):
+    pos, cat, aliases, deny = tables
+    names, pcat = prepared
+    cycle = ["tunas raya", None, "nowhere", "padi emas", "other"]
+    given = {r.product_id: cycle[i % 5] for i, r in enumerate(names.itertuples())}
+    run = MatchRun(pos, cat, aliases, deny)
+    tags = spark.createDataFrame(list(given.items()), "product_id long, brand_tag string")
+    got = {r.product_id: r for r in match_with_given_tags(run, tags).collect()}
+    brand_of = {c.sku_id: None if isnull(c.brand) else c.brand for c in pcat.itertuples()}
+    want = expected_fuzzy(names.assign(possible_brand=names.product_id.map(given)), pcat)
+    assert {i: (r.sku_id, r.fuzzy_ratio) for i, r in got.items()} == {i: w[:2] for i, w in want.items()}
+    assert all(r.brand_tag == given[i] and r.is_cross_brand == (given[i] is not None and given[i] != brand_of[r.sku_id])
+               for i, r in got.items())
+    assert any(r.is_cross_brand for r in got.values()) and len(got) < len(names.dropna(subset=["clean_name_alphanum"]))
+
+
+def test_tags_from_patterns_give_the_usual_winners(spark, tables):
+    run = MatchRun(*tables)
+    tags = run.fan_out(run.names).select("product_id", F.col("possible_brand").alias("brand_tag"))
+    got = {(r.product_id, r.sku_id) for r in match_with_given_tags(run, tags).collect()}
+    assert got == {(r.product_id, r.result_sku_id_fuzzy) for r in run.best_by_fuzzy().collect()}
