@@ -2,7 +2,8 @@
 
 Equal strings must meet to be compared.  Each window of ``size`` bytes belongs to the anchor with the smallest hash
 among the 16-byte strings within it, so equal windows have equal anchors.  Neighbouring windows of one anchor form a
-stretch.  Only stretches whose anchor occurs again are compared, each different one once.
+stretch.  A hash of each stretch tells copies apart from others without moving any text: a stretch that occurs twice is
+repeated as a whole.  Only different stretches with one anchor are compared, and the bytes of each travel once.
 
 Comparison works on Burrows-Wheeler transforms.  Stretches are transformed in small shards; the transforms are then
 interleaved, and each pass over the interleave sorts the suffixes by one more byte without looking at the texts.
@@ -16,7 +17,6 @@ down by a shuffle of the hashes, before they meet in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b, sha256
 from itertools import groupby
 
 import numpy as np
@@ -24,8 +24,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from tillmatch.llm.documents import portions, read_documents, small, text_bytes, written
+from tillmatch.llm.documents import portions, read_documents, text_bytes, written
 from tillmatch.session import ship_by_value
 
 ship_by_value(__name__)
@@ -81,30 +82,27 @@ def unpack(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def find_anchors(size: int):
+    """All stretches with their anchors, and a hash of the whole stretch as ``digest``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "packed", 2 << 20):
-            found = [stretches(np.frombuffer(t, np.uint8), size) for t in unpack(batch)]
+            texts = unpack(batch)
+            found = [stretches(np.frombuffer(text, np.uint8), size) for text in texts]
             row = np.repeat(batch["row"].to_numpy(), [len(f[0]) for f in found])
+            digest = np.array([xxh3_64_intdigest(text[a:b]) for text, (_, first, windows, _) in zip(texts, found)
+                               for a, b in zip(first.tolist(), (first + windows + size - 1).tolist())], np.uint64).view(np.int64)
             anchor, first, windows, moves = map(np.concatenate, zip(*found))
-            yield pa.record_batch(list(map(pa.array, (anchor, row, first, windows, moves))),
-                                  ["anchor", "row", "first", "windows", "moves"])
+            yield pa.record_batch(list(map(pa.array, (anchor, digest, row, first, windows, moves))),
+                                  ["anchor", "digest", "row", "first", "windows", "moves"])
     return run
 
 
 def cut_stretches(size: int):
-    """Stretches at the given places; their bytes come once for each portion."""
+    """The bytes of the stretches at the given places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "packed", 1 << 20):
-            rows, known = [], set()
-            for row, text, places in zip(batch["row"].to_pylist(), unpack(batch), batch["places"].to_pylist()):
-                for place in places:
-                    part = text[place["first"]:place["first"] + place["windows"] + size - 1]
-                    digest = blake2b(part, digest_size=16).digest()
-                    rows.append((place["anchor"], row, place["first"], digest, None if digest in known else part))
-                    known.add(digest)
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows), [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()])),
-                                      ["anchor", "row", "first", "digest", "bytes"])
+            rows = [(place["anchor"], place["digest"], text[place["first"]:place["first"] + place["windows"] + size - 1])
+                    for text, places in zip(unpack(batch), batch["places"].to_pylist()) for place in places]
+            yield pa.record_batch(list(map(pa.array, zip(*rows), [pa.int64(), pa.int64(), pa.binary()])), ["anchor", "digest", "bytes"])
     return run
 
 
@@ -198,15 +196,18 @@ def compare(size: int):
     """Runs of repeated windows in stretches that come in the order of their anchors."""
     def flush(rows, merge=True):
         starts = repeated_windows([r[2] for r in rows], size) if merge else [[]] * len(rows)
-        for (_, digest, text, copies), found in zip(rows, starts):
+        for (anchor, digest, text, copies), found in zip(rows, starts):
             if copies > 1:
                 found = np.arange(len(text) - size + 1)
             if len(found):
                 first = np.r_[True, np.diff(found) > 1]
-                yield digest, [{"low": int(a), "high": int(b) + size} for a, b in zip(found[first], found[np.r_[first[1:], True]])]
+                yield anchor, digest, [{"low": int(a), "high": int(b) + size} for a, b in zip(found[first], found[np.r_[first[1:], True]])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
+        def batch_of(out: list) -> pa.RecordBatch:
+            spans = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
+            return pa.record_batch(list(map(pa.array, zip(*out), [pa.int64(), pa.int64(), spans])), ["anchor", "digest", "spans"])
+
         rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("anchor", "digest", "bytes", "copies"))))
         waiting, held = [], 0
         for _, same in groupby(rows, lambda row: row[0]):
@@ -220,9 +221,9 @@ def compare(size: int):
                 if held > MERGED_BYTES:
                     out, waiting, held = list(flush(waiting)), [], 0
             if out:
-                yield pa.record_batch(list(map(pa.array, zip(*out), [pa.binary(), spans])), ["digest", "spans"])
+                yield batch_of(out)
         if waiting and (out := list(flush(waiting))):
-            yield pa.record_batch(list(map(pa.array, zip(*out), [pa.binary(), spans])), ["digest", "spans"])
+            yield batch_of(out)
     return run
 
 
@@ -245,8 +246,8 @@ def cut_pieces(size: int):
                 places = np.sort(places)
                 for found in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
                     part = text[found[0]:found[-1] + size]
-                    rows.append((anchor, whole, int(found[0]), blake2b(part, digest_size=16).digest(), part))
-            yield pa.record_batch(list(map(pa.array, zip(*rows), [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary()])),
+                    rows.append((anchor, whole, int(found[0]), xxh3_64_intdigest(part) - (1 << 63), part))
+            yield pa.record_batch(list(map(pa.array, zip(*rows), [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()])),
                                   ["anchor", "whole", "low", "digest", "bytes"])
     return run
 
@@ -268,30 +269,26 @@ def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
 
-def different(cut: DataFrame) -> DataFrame:
-    return cut.groupBy("anchor", "digest").agg(F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
-
-
 def repeated_spans(stretches: DataFrame, size: int) -> DataFrame:
-    """``digest`` and repeated ``spans`` of different stretches, all those of an anchor compared with each other."""
-    return (stretches.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(compare(size), "digest binary, spans array<struct<low:long,high:long>>"))
+    """Repeated ``spans`` of stretches (anchor, digest, bytes, copies), all those of an anchor compared with each other."""
+    return (stretches.select("anchor", "digest", "bytes", "copies").repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(compare(size), "anchor long, digest long, spans array<struct<low:long,high:long>>"))
 
 
-def crowded_spans(cut: DataFrame, size: int) -> DataFrame:
+def crowded_spans(stretches: DataFrame, size: int) -> DataFrame:
     """As ``repeated_spans``, for anchors with so many different stretches that most of their bytes must go first."""
-    stretches = written(different(cut).withColumn("stretch", F.monotonically_increasing_id()))
+    stretches = written(stretches.withColumn("stretch", F.monotonically_increasing_id()))
     windows = written(stretches.select("stretch", "bytes").mapInArrow(
         hash_windows(size), "window long, stretch long, place long"))
     again = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
     places = windows.join(again, "window", "left_semi").groupBy("stretch").agg(F.collect_list("place").alias("places"))
     pieces = written(stretches.join(places, "stretch").select("anchor", "digest", "bytes", "places").mapInArrow(
-        cut_pieces(size), "anchor long, whole binary, low long, digest binary, bytes binary"))
-    spans = pieces.select("whole", F.col("low").alias("start"), "digest").join(repeated_spans(different(pieces), size), "digest")
+        cut_pieces(size), "anchor long, whole long, low long, digest long, bytes binary"))
+    different = pieces.groupBy("anchor", "digest").agg(F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
+    spans = pieces.select("anchor", "whole", F.col("low").alias("start"), "digest").join(
+        repeated_spans(different, size), ["anchor", "digest"])
     moved = F.transform("spans", lambda s: F.struct((s.low + F.col("start")).alias("low"), (s.high + F.col("start")).alias("high")))
-    all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.length("bytes").cast("long").alias("high")))
-    return (spans.select(F.col("whole").alias("digest"), moved.alias("spans"))
-            .unionAll(stretches.where("copies > 1").select("digest", all_of_it.alias("spans"))))
+    return spans.select("anchor", F.col("whole").alias("digest"), moved.alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, size: int = SIZE, crowd: int = CROWD) -> DataFrame:
@@ -304,20 +301,30 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, crowd: int = CROWD) -> Dat
     rows = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("bytes"))
                    .mapInArrow(pack, "row long, doc_id long, n_bytes long, packed binary"))
     anchors = written(rows.select("row", "n_bytes", "packed").mapInArrow(
-        find_anchors(size), "anchor long, row long, first long, windows long, moves boolean"))
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.max("moves").alias("moves")).where("n > 1 OR moves")
-    places = (anchors.join(repeated, "anchor", "left_semi").groupBy("row")
-              .agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("places")))
-    cut = written(rows.select("row", "n_bytes", "packed").join(places, "row").mapInArrow(
-        cut_stretches(size), "anchor long, row long, first long, digest binary, bytes binary"))
-    crowded = small(cut.select("anchor", "digest").distinct().groupBy("anchor").agg(F.count("*").alias("n"))
-                    .where(F.col("n") > crowd).select("anchor"))
-    if crowded.isEmpty():
-        found = repeated_spans(different(cut), size)
-    else:
-        found = (repeated_spans(different(cut.join(crowded, "anchor", "left_anti")), size)
-                 .unionAll(crowded_spans(cut.join(crowded, "anchor", "left_semi"), size)))
-    spans = (cut.select("row", "first", "digest").join(found, "digest")
+        find_anchors(size), "anchor long, digest long, row long, first long, windows long, moves boolean"))
+    # copies are counted before anything meets under its anchor, so a stretch of very many texts is one row there
+    stretches = written(anchors.groupBy("anchor", "digest").agg(
+        F.count("*").alias("copies"), F.max("moves").alias("moves"), F.min(F.struct("row", "first", "windows")).alias("place")))
+    compared = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.max("moves").alias("moves")).where("n > 1 OR moves")
+    places = stretches.join(compared.select("anchor", "n"), "anchor").groupBy("place.row").agg(F.collect_list(
+        F.struct("anchor", "digest", "place.first", "place.windows", (F.col("n") > crowd).alias("crowded"))).alias("places"))
+    places = written(places)
+    crowded = not places.where(F.exists("places", lambda p: p["crowded"])).isEmpty()
+
+    def cut(kept: DataFrame) -> DataFrame:
+        return (rows.select("row", "n_bytes", "packed").join(kept, "row")
+                .mapInArrow(cut_stretches(size), "anchor long, digest long, bytes binary").withColumn("copies", F.lit(1)))
+
+    def only(flag: bool) -> DataFrame:
+        some = F.filter("places", lambda p: p["crowded"] == flag)
+        return places.select("row", some.alias("places")).where(F.size("places") > 0)
+
+    found = repeated_spans(cut(only(False)), size)
+    if crowded:
+        found = found.unionAll(crowded_spans(cut(only(True)), size))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), (F.col("place.windows") + size - 1).alias("high")))
+    found = found.unionAll(stretches.where("copies > 1").select("anchor", "digest", whole.alias("spans")))
+    spans = (anchors.select("anchor", "digest", "row", "first").join(found, ["anchor", "digest"])
              .select("row", F.explode("spans").alias("span"), "first").groupBy("row")
              .agg(F.collect_list(F.struct((F.col("first") + F.col("span.low")).alias("low"),
                                           (F.col("first") + F.col("span.high")).alias("high"))).alias("spans")))
