@@ -16,6 +16,7 @@ down by a shuffle of the hashes, before they meet in one task.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillmatch.llm.documents import portions, read_documents, text_bytes, written
-from tillmatch.session import ship_by_value
+from tillmatch.session import new_work_path, ship_by_value
 
 ship_by_value(__name__)
 
@@ -291,6 +292,44 @@ def crowded_spans(stretches: DataFrame, size: int) -> DataFrame:
     return spans.select("anchor", F.col("whole").alias("digest"), moved.alias("spans"))
 
 
+def repeated_places(rows: DataFrame, repeated: DataFrame, size: int, crowd: int) -> DataFrame:
+    """Repeated ``spans`` of each ``row``, from the stretches whose anchor occurs again."""
+    # copies are counted before anything meets under its anchor, so a stretch of very many texts is one row there
+    different = written(repeated.groupBy("anchor", "digest").agg(
+        F.count("*").alias("copies"), F.max("moves").alias("moves"), F.min(F.struct("row", "first", "windows")).alias("place")))
+    compared = different.groupBy("anchor").agg(F.count("*").alias("n"), F.max("moves").alias("moves")).where("n > 1 OR moves")
+    places = written(different.join(compared.select("anchor", "n"), "anchor").groupBy("place.row").agg(F.collect_list(
+        F.struct("anchor", "digest", "place.first", "place.windows", (F.col("n") > crowd).alias("crowded"))).alias("places")))
+    free_shuffles(rows.sparkSession)
+
+    def cut(flag: bool) -> DataFrame:
+        some = places.select("row", F.filter("places", lambda p: p["crowded"] == flag).alias("places")).where(F.size("places") > 0)
+        return (rows.select("row", "n_bytes", "packed").join(some, "row")
+                .mapInArrow(cut_stretches(size), "anchor long, digest long, bytes binary").withColumn("copies", F.lit(1)))
+
+    found = repeated_spans(cut(False), size)
+    if not places.where(F.exists("places", lambda p: p["crowded"])).isEmpty():
+        found = found.unionAll(crowded_spans(cut(True), size))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), (F.col("place.windows") + size - 1).alias("high")))
+    found = found.unionAll(different.where("copies > 1").select("anchor", "digest", whole.alias("spans")))
+    return (repeated.select("anchor", "digest", "row", "first").join(found, ["anchor", "digest"])
+            .select("row", F.explode("spans").alias("span"), "first").groupBy("row")
+            .agg(F.collect_list(F.struct((F.col("first") + F.col("span.low")).alias("low"),
+                                         (F.col("first") + F.col("span.high")).alias("high"))).alias("spans")))
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are written and no longer in use; it does so when it finds garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def remove_repeats(docs: DataFrame, size: int = SIZE, crowd: int = CROWD) -> DataFrame:
     """Cut every byte out of ``docs`` that lies in a string of ``size`` bytes which starts anywhere else, too.
 
@@ -298,36 +337,19 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, crowd: int = CROWD) -> Dat
     ``docs``.  Rows that repeat count as copies of each other.  Null texts are empty; texts shorter than ``size``
     stay whole.  A removed run may end within a character.  ``crowd`` changes the plan, never the result.
     """
+    spark = docs.sparkSession
     rows = written(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("bytes"))
                    .mapInArrow(pack, "row long, doc_id long, n_bytes long, packed binary"))
-    anchors = written(rows.select("row", "n_bytes", "packed").mapInArrow(
-        find_anchors(size), "anchor long, digest long, row long, first long, windows long, moves boolean"))
-    # copies are counted before anything meets under its anchor, so a stretch of very many texts is one row there
-    stretches = written(anchors.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.max("moves").alias("moves"), F.min(F.struct("row", "first", "windows")).alias("place")))
-    compared = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.max("moves").alias("moves")).where("n > 1 OR moves")
-    places = stretches.join(compared.select("anchor", "n"), "anchor").groupBy("place.row").agg(F.collect_list(
-        F.struct("anchor", "digest", "place.first", "place.windows", (F.col("n") > crowd).alias("crowded"))).alias("places"))
-    places = written(places)
-    crowded = not places.where(F.exists("places", lambda p: p["crowded"])).isEmpty()
-
-    def cut(kept: DataFrame) -> DataFrame:
-        return (rows.select("row", "n_bytes", "packed").join(kept, "row")
-                .mapInArrow(cut_stretches(size), "anchor long, digest long, bytes binary").withColumn("copies", F.lit(1)))
-
-    def only(flag: bool) -> DataFrame:
-        some = F.filter("places", lambda p: p["crowded"] == flag)
-        return places.select("row", some.alias("places")).where(F.size("places") > 0)
-
-    found = repeated_spans(cut(only(False)), size)
-    if crowded:
-        found = found.unionAll(crowded_spans(cut(only(True)), size))
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), (F.col("place.windows") + size - 1).alias("high")))
-    found = found.unionAll(stretches.where("copies > 1").select("anchor", "digest", whole.alias("spans")))
-    spans = (anchors.select("anchor", "digest", "row", "first").join(found, ["anchor", "digest"])
-             .select("row", F.explode("spans").alias("span"), "first").groupBy("row")
-             .agg(F.collect_list(F.struct((F.col("first") + F.col("span.low")).alias("low"),
-                                          (F.col("first") + F.col("span.high")).alias("high"))).alias("spans")))
+    path = new_work_path(spark, "anchors")
+    rows.select("row", "n_bytes", "packed").mapInArrow(
+        find_anchors(size), "anchor long, digest long, row long, first long, windows long, moves boolean").write.parquet(path)
+    anchors = spark.read.parquet(path)
+    # most anchors occur once and go no further
+    again = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.max("moves").alias("moves")).where("n > 1 OR moves")
+    repeated = written(anchors.join(again.select("anchor"), "anchor", "left_semi"))
+    delete_folder(spark, path)
+    spans = written(repeated_places(rows, repeated, size, crowd))
+    free_shuffles(spark)
     return rows.join(spans, "row", "left").select("doc_id", "n_bytes", "packed", "spans").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, spans array<struct<low:long,high:long>>, kept binary")
 
