@@ -22,7 +22,7 @@ from tillmatch.functions.tokens import significant_tokens, word_tokens
 from tillmatch.operators.candidates import bounded_count
 from tillmatch.operators.fanout import attach, join_null_safe
 from tillmatch.plans.matching import ALNUM, FUZZY_KEY, MatchRun, acceptance_flag
-from tillmatch.plans.prepare import prepare_catalog, prepare_names, tag_brand
+from tillmatch.plans.prepare import name_rows, prepare_catalog, tag_brand
 from tillmatch.sources.tables import Tables
 
 
@@ -88,14 +88,14 @@ def brand_tag_coverage(pos_names: DataFrame, catalog: DataFrame, brand_aliases:
     return per_brand.select("possible_brand", "n", (F.col("n") / total).alias("share"))
 
 
-def special_char_rows(prepared: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Prepared rows whose raw name has a character other than ASCII letters, digits and spaces."""
-    cond = ~F.col("is_name_only_alphanum")
+def special_char_rows(names: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Rows (product_id, product_name) with a character other than ASCII letters, digits and spaces; one scan."""
+    cond = ~T.only_alnum_flag("product_name")
     if lo is not None:
         cond = cond & (F.col("product_id") >= lo)
     if hi is not None:
         cond = cond & (F.col("product_id") <= hi)
-    return prepared.where(cond).select("product_id", "product_name")
+    return names.where(cond).select("product_id", "product_name")
 
 
 # catalog ----------------------------------------------------------------------------------------
@@ -271,8 +271,7 @@ def brand_tag_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def special_char_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return special_char_rows(prepare_names(t.pos_names(["line_id", "product_name"]), t.catalog(), t.brand_aliases()))
+    return special_char_rows(name_rows(Tables(spark, base_dir).pos_names(["line_id", "product_name"])))
 
 
 def distinct_brands_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tillmatch.operators.candidates import bounded_count
 from tillmatch.operators.fanout import attach
 from tillmatch.operators.ordering import running_total
 from tillmatch.plans.resolve import OTHERS, Resolver
+from tillmatch.session import cut_lineage
 from tillmatch.sources.tables import Tables, stored
 
 POS_COLUMNS = ["line_id", "upload_id", "sheet_row", "product_name", "outlet_code", "qty", "sold_at", "loaded_at"]
@@ -96,10 +97,14 @@ def quarantine_bad_names(pos_names: DataFrame, uploads: DataFrame, max_length: i
     """Lines that cannot be matched, with the first failing check."""
     known = uploads.select("upload_id").distinct().withColumn("_known", F.lit(True))
     rows = pos_names.select("line_id", "upload_id", "product_name").join(_small(known, cfg), "upload_id", "left")
+    # names are cleaned once each; a null name has no row here and is told apart before
+    usable = cut_lineage(pos_names.groupBy("product_name").agg(F.count("*").alias("_n")).where("product_name IS NOT NULL").select(
+        "product_name", "_n", T.alnum_text(T.clean_text("product_name")).isNotNull().alias("_usable")))
+    rows = attach(rows, usable, ["product_name"], count_col="_n", salt_by=["line_id"], cfg=cfg)
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_upload"))
         .when(F.col("product_name").isNull(), F.lit("null_name"))
-        .when(T.alnum_text(T.clean_text("product_name")).isNull(), F.lit("empty_clean"))
+        .when(~F.col("_usable"), F.lit("empty_clean"))
         .when(F.length("product_name") > max_length, F.lit("too_long"))
     )
     return rows.select(F.col("line_id").cast("long"), reason.alias("reason")).where(F.col("reason").isNotNull())
