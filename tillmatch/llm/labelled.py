@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tillmatch.llm.documents import text_bytes
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, per_class: int,
-                   max_bytes: int = 200_000) -> DataFrame:
-    """Texts (``bytes``) with their ``label`` 0 or 1, at most ``per_class`` labelled rows of each.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, per_class: int) -> DataFrame:
+    """Whole texts (``bytes``) with their ``label`` 0 or 1, at most ``per_class`` labelled rows of each.
 
-    The rows come first in the order of a hash of ``doc_id``.  Held-out documents, rows without a label or an id, and
-    texts over ``max_bytes`` are not learned from.
+    The rows come first in the order of a hash of ``doc_id``.  Held-out documents and rows without a label or an id are
+    not learned from.  Texts may have any length, so measure them in tasks rather than collect them.
     """
     known = labels.where(F.col("doc_id").isNotNull() & ~held_out).select("doc_id", F.col(label).cast("int").alias("label"))
 
@@ -21,5 +20,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: Col
         return known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
 
     chosen = first(0).unionAll(first(1)).distinct()
-    texts = docs.select("doc_id", text_bytes().alias("bytes")).where(F.length("bytes") <= max_bytes)
-    return texts.join(F.broadcast(chosen), "doc_id").select("label", "bytes")
+    return docs.select("doc_id", text_bytes().alias("bytes")).join(F.broadcast(chosen), "doc_id").select("label", "bytes")

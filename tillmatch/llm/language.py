@@ -144,14 +144,17 @@ def predict(shared):
 
 
 def learn_languages(docs: DataFrame, texts: int = TRAINING_TEXTS) -> ContextTrees | None:
-    """Context trees from at most ``texts`` whole texts of each value of ``lang``; None if no text has one."""
-    known = docs.where("lang IS NOT NULL AND text IS NOT NULL AND text <> ''").select(
-        "lang", F.xxhash64("doc_id").alias("place"), text_bytes().alias("bytes"))
+    """Context trees from whole texts of at most ``texts`` rows of each value of ``lang``; None if no text has one."""
+    known = docs.where("lang IS NOT NULL").select("lang", F.xxhash64("doc_id").alias("place"), text_bytes().alias("bytes"))
+    # Of a common language, only rows with a low hash can come first; all others stay where they are.
+    rows = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    low = (F.col("place") / 2.0 ** 64 + 0.5) * F.col("rows") <= 4 * texts
     first = Window.partitionBy("lang").orderBy("place")
-    last = (known.select("lang", "place", F.row_number().over(first).alias("nth")).where(F.col("nth") <= texts)
+    last = (known.join(F.broadcast(rows), "lang").where(low)
+            .select("lang", "place", F.row_number().over(first).alias("nth")).where(F.col("nth") <= texts)
             .groupBy("lang").agg(F.max("place").alias("last")))
     # one row for each language, of which the trees hold no more than a few
-    counts = (known.join(F.broadcast(last), "lang").where("place <= last").select("lang", "bytes")
+    counts = (known.join(F.broadcast(last), "lang").where("place <= last AND length(bytes) > 0").select("lang", "bytes")
               .mapInArrow(count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toPandas()
     return ContextTrees.learn(*(counts[c].to_numpy() for c in ("lang", "gram", "n"))) if len(counts) else None

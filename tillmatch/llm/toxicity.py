@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmatch.llm.documents import is_held_out, portions, read_documents, share, text_bytes, words_of
+from tillmatch.llm.documents import is_held_out, portions, read_documents, share, text_bytes, words_of, written
 from tillmatch.llm.labelled import labelled_texts
 from tillmatch.session import ship_by_value
 from tillmatch.sources.tables import read_table
@@ -52,16 +52,49 @@ def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found).astype(np.int64)[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
 
 
-def telling(bags: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """N-grams whose share of the texts differs between the labels."""
-    rows, texts = np.zeros((2, 1 << HASH_BITS)), np.bincount(y, minlength=2)
-    if not texts.all():
+def text_grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Different n-grams of a text's different words, and how often these words hold each."""
+    words = list(set(words_of(text)))
+    return np.unique(subwords(words)[0] if words else np.zeros(0, np.int64), return_counts=True)
+
+
+def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each label hold each n-gram; one row for each n-gram of a task."""
+    held = np.zeros((2, 1 << HASH_BITS), np.int64)
+    for batch in portions(batches, "bytes", 2 << 20):
+        for label, text in zip(batch["label"].to_pylist(), batch["bytes"]):
+            held[label, text_grams(text.as_buffer().to_pybytes())[0]] += 1
+    gram = np.flatnonzero(held.any(axis=0))
+    yield pa.record_batch([pa.array(gram), pa.array(held[0, gram]), pa.array(held[1, gram])], ["gram", "clean", "toxic"])
+
+
+def telling_grams(sample: DataFrame) -> np.ndarray:
+    """N-grams whose share of the texts differs between the labels, in ascending order."""
+    texts = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    if len(texts) < 2:
         return np.zeros(0, np.int64)
-    for bag, label in zip(bags, y):
-        rows[label, np.unique(bag)] += 1
-    share_of_all = rows.sum(axis=0) / len(y)
-    error = np.sqrt(share_of_all * (1 - share_of_all) * (1 / texts).sum())
-    return np.flatnonzero(np.abs(rows[1] / texts[1] - rows[0] / texts[0]) > MIN_DIFFERENCE * error)
+    held = sample.mapInArrow(count_texts, "gram long, clean long, toxic long").groupBy("gram").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    share_of_all = (F.col("clean") + F.col("toxic")) / sum(texts.values())
+    error = F.sqrt(share_of_all * (1 - share_of_all) * (1 / texts[0] + 1 / texts[1]))
+    differs = F.abs(F.col("toxic") / texts[1] - F.col("clean") / texts[0]) > MIN_DIFFERENCE * error
+    return np.sort(held.where(differs).select("gram").toPandas()["gram"].to_numpy(np.int64))
+
+
+def describe(shared):
+    """Each text as the places of its n-grams among the telling ones, and their counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = pickle.loads(shared.value)
+        for batch in portions(batches, "bytes", 2 << 20):
+            places, counts = [], []
+            for text in batch["bytes"]:
+                gram, n = text_grams(text.as_buffer().to_pybytes())
+                known = np.isin(gram, grams)
+                places.append(np.searchsorted(grams, gram[known]))
+                counts.append(n[known])
+            lists = pa.list_(pa.int64())
+            yield pa.record_batch([batch["label"], pa.array(places, lists), pa.array(counts, lists)], ["label", "places", "counts"])
+    return run
 
 
 @dataclass
@@ -72,18 +105,16 @@ class SubwordSoftmax:
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[bytes], y: np.ndarray, size: int = 8, steps: int = 200, rate: float = 0.05,
-            decay: float = 1e-5, seed: int = 0) -> SubwordSoftmax:
-        """Minimise cross entropy over all texts with Adam."""
-        bags = [subwords(words)[0] if (words := list(set(words_of(t)))) else np.zeros(0, np.int64) for t in texts]
-        grams = telling(bags, y)
+    def fit(cls, grams: np.ndarray, places: list[np.ndarray], counts: list[np.ndarray], y: np.ndarray, size: int = 8,
+            steps: int = 200, rate: float = 0.05, decay: float = 1e-5, seed: int = 0) -> SubwordSoftmax:
+        """Minimise cross entropy over all texts with Adam; a text is the ``places`` in ``grams`` and their ``counts``."""
         random = np.random.default_rng(seed)
         state = [random.normal(0, 0.1, (len(grams), size)), random.normal(0, 0.1, (size, 2)), np.zeros(2)]
-        if not len(texts):
+        if not len(y):
             return cls(grams, *state)
-        bags = [np.searchsorted(grams, bag[np.isin(bag, grams)]) for bag in bags]
-        gram, text = np.concatenate(bags), np.repeat(np.arange(len(bags)), list(map(len, bags)))
-        part = 1 / (np.array(list(map(len, bags))) + NEUTRAL)[text]
+        gram, count = np.concatenate(places).astype(np.int64), np.concatenate(counts)
+        text = np.repeat(np.arange(len(y)), list(map(len, places)))
+        part = count / (np.bincount(text, count, len(y)) + NEUTRAL)[text]
 
         def gather(to, of, values, rows):
             return np.stack([np.bincount(to, part * column[of], rows) for column in values.T], axis=1)
@@ -91,10 +122,10 @@ class SubwordSoftmax:
         mean, spread = [np.zeros_like(s) for s in state], [np.zeros_like(s) for s in state]
         target = np.eye(2)[y]
         for step in range(1, steps + 1):
-            inputs = gather(text, gram, state[0], len(texts))
+            inputs = gather(text, gram, state[0], len(y))
             logits = inputs @ state[1] + state[2]
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = (chance / chance.sum(axis=1, keepdims=True) - target) / len(texts)
+            error = (chance / chance.sum(axis=1, keepdims=True) - target) / len(y)
             slopes = [gather(gram, text, error @ state[1].T, len(grams)) + decay * state[0], inputs.T @ error, error.sum(axis=0)]
             for i, slope in enumerate(slopes):
                 mean[i] = 0.9 * mean[i] + 0.1 * slope
@@ -138,8 +169,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     included, score as the training sample's bias says; without labels, every text scores 0.5.
     """
     held_out = is_held_out(3, 1)
-    sample = labelled_texts(docs, labels, "toxic", held_out, rows).toPandas()
-    model = SubwordSoftmax.fit([bytes(t) for t in sample["bytes"]], sample["label"].to_numpy(np.int64))
+    sample = written(labelled_texts(docs, labels, "toxic", held_out, rows))
+    grams = telling_grams(sample)
+    texts = sample.mapInArrow(describe(share(docs.sparkSession, grams)),
+                              "label int, places array<long>, counts array<long>").toPandas()
+    model = SubwordSoftmax.fit(grams, list(texts["places"]), list(texts["counts"]), texts["label"].to_numpy(np.int64))
     found = docs.select("doc_id", held_out.alias("held_out"), text_bytes().alias("bytes")).mapInArrow(
         score(share(docs.sparkSession, model.effects())), "doc_id long, held_out boolean, score double")
     return found.withColumn("predicted", (F.col("score") >= cutoff).cast("int"))
