@@ -97,3 +97,32 @@ def flag_any_term(
     return out.withColumn(
         out_col, F.when(F.col(text_col).isNotNull(), F.coalesce(F.col("_hit"), F.lit(False)))
     ).drop("_text", "_hit")
+
+
+def matching_labels(
+    texts: DataFrame,
+    text_col: str,
+    patterns: DataFrame,
+    label_col: str,
+    pattern_col: str,
+    out_col: str,
+    cfg: MatchConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Add ``out_col``: the labels of all pattern rows that occur in ``text_col``, in any order; no match gives none.
+
+    Null texts and null patterns never match.  Rows with equal patterns count each.
+    """
+    pats = patterns.select(label_col, pattern_col).where(F.col(pattern_col).isNotNull())
+    none = F.array().cast("array<string>")
+    rows = _bounded_rows(pats, cfg.literal_pattern_max_rows)
+    if rows is not None:
+        found = [F.when(F.col(text_col).rlike(r[1]), F.lit(r[0])) for r in rows]
+        return texts.withColumn(out_col, F.array_compact(F.array(*found)) if found else none)
+    keys = texts.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    hits = (
+        keys.join(pats, F.expr(f"regexp_like(_text, `{pattern_col}`)"), "inner")
+        .groupBy("_text")
+        .agg(F.collect_list(label_col).alias("_labels"))
+    )
+    joined = texts.join(hits, texts[text_col] == hits["_text"], "left")
+    return joined.withColumn(out_col, F.coalesce("_labels", none)).drop("_text", "_labels")
