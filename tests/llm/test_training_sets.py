@@ -1,12 +1,13 @@
 """What the classifiers learn from, against plain choices and counts over small made-up texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tillmatch.llm.labelled import labelled_texts
-from tillmatch.llm.language import learn_languages
+from tillmatch.llm.language import ContextTrees, learn_languages
 from tillmatch.llm.toxicity import MIN_DIFFERENCE, telling_grams, text_grams
 
 
@@ -41,3 +42,15 @@ def test_a_common_language_gives_its_first_texts_only(spark):
     got, want = learn_languages(docs, 10), learn_languages(docs.where(F.col("doc_id").isin(first)), 1_000)
     assert got.languages == want.languages == ["aa", "bb"]
     assert (got.state == want.state).all() and (got.bits == want.bits).all()
+
+
+def test_scoring_needs_little_memory():
+    gram = np.array([ord("a") << 8 | ord("b"), ord("b") << 8 | ord("a"), ord("a")])
+    trees = ContextTrees.learn(np.array(["aa", "bb", "bb"], object), gram, np.array([60, 70, 80]))
+    texts = [b"ab" * 2_000_000, b"ba" * 10]
+    tracemalloc.start()
+    bits = trees.code_lengths(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(bits[1] * 2, trees.code_lengths([texts[1], texts[1]]).sum(axis=0))
+    assert peak < 8 * len(texts[0])

@@ -32,7 +32,8 @@ TRAINING_TEXTS = 400
 # Longer contexts are part of the trees only if all languages together saw them this often.
 MIN_SEEN = 50
 UNDETERMINED = "und"
-SLICE = 1 << 20
+# Bytes that are looked at together; every worker holds some dozens of values for each.
+SLICE = 1 << 18
 
 
 def contexts(symbols: np.ndarray, start: np.ndarray, low: int, high: int) -> list[np.ndarray]:
@@ -104,7 +105,7 @@ class ContextTrees:
             state[(slice(None),) * (ORDER - order) + tuple(suffix)] = rows + np.arange(len(known)) if order else 0
             rows += len(known)
         bits = -np.log2(np.maximum(np.concatenate(tables, axis=1), 1e-12))
-        return cls(languages.tolist(), symbol, state.ravel(), np.ascontiguousarray(
+        return cls(languages.tolist(), symbol.astype(np.uint16), state.ravel(), np.ascontiguousarray(
             bits.reshape(len(languages), -1).T.astype(np.float32)))
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
@@ -117,7 +118,7 @@ class ContextTrees:
         size = round(len(self.state) ** (1 / ORDER))
         for low in range(0, len(symbols), SLICE):
             high = min(low + SLICE, len(symbols))
-            context = 0
+            context = np.int64(0)
             for before in contexts(symbols, start, low, high):
                 context = context * size + before
             bits = self.bits[self.state[context] * size + symbols[low:high]]
