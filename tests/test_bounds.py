@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillmatch.functions.fuzzy import lcs_int
 from tillmatch.functions.letters import least_distance, most_common, with_letters
 from tillmatch.operators.candidates import best_bounded, best_packed, pack
+from tillmatch.plans.custom import best_match
+from tillmatch.plans.matching import MatchRun
 
 WORDS = ["urea", "npk", "16x16x16", "50 kg", "padi", "emas", "aaaaaaa", "\u00fcrea", "za", "  ", "tunas raya"]
 
@@ -46,3 +48,23 @@ def test_bounded_search_scores_few_pairs_and_finds_the_same_winners(spark, texts
                        F.coalesce(least_distance("_name", "_sku"), F.lit(1000)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert scored.value < keys.count() * skus.count() / 2
+
+
+def test_later_sort_keys_are_computed_for_ties_only(spark):
+    lines = spark.createDataFrame([(1, "urea padi"), (2, "npk emas")], "line_id long, product_name string")
+    rows = [(i, f"{kind} {i}0 kg", "Padi", kind, None) for i, kind in enumerate(["urea", *["za"] * 20, "npk", "npk"])]
+    catalog = spark.createDataFrame(rows, "sku_id long, product_sku string, brand string, sku_type string, formula string")
+    aliases = spark.createDataFrame([], "brand string, pattern string")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def count(distance):
+        seen.add(1)
+        return distance
+
+    def order():
+        return [-F.col("score"), count(F.levenshtein("clean_name_alphanum", "clean_sku_alphanum")), F.col("sku_id")]
+
+    got = best_match(MatchRun(lines, catalog, aliases), order=order).collect()
+    assert {r.product_id: r.sku_id for r in got} == {1: 0, 2: 21}
+    assert 0 < seen.value < len(rows)
