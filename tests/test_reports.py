@@ -281,3 +281,18 @@ def test_approximations(spark, small, sf_small):
     texts = small.run.ranked_catalog.groupBy("clean_sku_alphanum").agg(F.min("_rank").alias("_rank"))
     keys = small.run.edit_winners.select("clean_name_alphanum")
     assert sketches.rare_gram_pairs(keys, texts, small.run, 5).count() < 0.2 * texts.count() * keys.count()
+
+
+def test_names_are_grouped_by_region_not_by_outlet(small, monkeypatch):
+    t, grouped = small.tables, []
+    attach = uploads.attach
+
+    def counted(rows, *args, **kwargs):
+        grouped.append(rows.count())
+        return attach(rows, *args, **kwargs)
+
+    monkeypatch.setattr(uploads, "attach", counted)
+    one_region = t.outlets().withColumn("region_name", F.lit("all"))
+    known = t.pos_names().join(one_region.select("outlet_code"), "outlet_code", "left_semi")
+    uploads.brand_region_share(small.resolver, known, one_region).collect()
+    assert grouped == [known.where("product_name IS NOT NULL").select("product_name").distinct().count()]

@@ -131,10 +131,11 @@ def sku_monthly_qty(resolver: Resolver, deduped: DataFrame) -> DataFrame:
 
 def brand_region_share(resolver: Resolver, deduped: DataFrame, outlets: DataFrame) -> DataFrame:
     """Resolved lines per (region, brand) and their share of the region's lines."""
-    g = _decided_groups(resolver, deduped, "outlet_code", lines=F.count(F.lit(1)))
+    # few regions share a name where very many outlets do, so lines get their region before they are grouped
     regions = outlets.select("outlet_code", "region_name")
-    with_region = g.join(_small(regions, resolver.cfg), "outlet_code", "left")
-    per = with_region.groupBy("region_name", "result_brand").agg(F.sum("lines").cast("long").alias("lines"))
+    with_region = deduped.join(_small(regions, resolver.cfg), "outlet_code", "left")
+    g = _decided_groups(resolver, with_region, "region_name", lines=F.count(F.lit(1)))
+    per = g.groupBy("region_name", "result_brand").agg(F.sum("lines").cast("long").alias("lines"))
     total = F.sum("lines").over(Window.partitionBy("region_name"))
     return per.select("region_name", "result_brand", "lines", (F.col("lines") / total).alias("share"))
 
