@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillmatch.config import DEFAULT_CONFIG
 from tillmatch.functions.bitparallel import lcs_table
 from tillmatch.functions.fuzzy import lcs_int
-from tillmatch.operators.blocks import near_pairs, pair_blocks
+from tillmatch.operators.blocks import near_pairs, nearest_texts, pair_blocks
+from tillmatch.operators.candidates import best_packed
 
 WORDS = ["urea", "npk", "16x16x16", "50 kg", "padi", "emas", "ürea", "za", "  ", "tunas raya"]
 
@@ -38,3 +39,15 @@ def test_near_pairs_keep_the_winner_and_drop_most_others(spark):
     kept = {tuple(r) for r in near_pairs(blocks, "name", "sku", 1 << 30).collect()}
     assert {(r["name"], r["_limit_rank"]) for r in known.collect()} <= kept
     assert len(kept) < len(names) * len(texts) / 10
+
+def test_nearest_texts_are_those_of_a_comparison_with_every_text(spark):
+    rng = random.Random(9)
+    names, texts = [*made_up(rng, 150, 5), *made_up(rng, 10, 60), "", None], [*made_up(rng, 150, 5), "urea" * 40, "", None]
+    catalog = spark.createDataFrame(list(enumerate(texts)), "_rank long, sku string")
+    keys = spark.createDataFrame([(n,) for n in names], "name string")
+    far = F.coalesce(F.levenshtein("name", "sku"), F.lit(1 << 30)).cast("long")
+    want = keys.crossJoin(catalog).groupBy("name").agg(F.min(F.struct(far.alias("d"), "_rank")).alias("w"))
+    # blocks of few pairs each, so that names and texts are spread over several
+    blocks = pair_blocks(keys, catalog, len(names), len(texts), cfg=DEFAULT_CONFIG.with_(pairs_per_task=1000))
+    best = best_packed(nearest_texts(blocks, "name", "sku", 1 << 30), ["name"], F.col("_p"))
+    assert {tuple(r) for r in best.collect()} == {(r["name"], r["w"]["d"], r["w"]["_rank"]) for r in want.collect()}
