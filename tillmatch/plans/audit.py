Clean each distinct name once (unmatched_names)

Symptom: unmatched_names spent 1,683 CPU seconds per GB of sales lines, nearly all of it in regular expressions.
Evidence: Only the name texts were needed to find matches, so Spark dropped the grouping by raw name and cleaned all 3.3 million lines, 67,204 different names; the plan ran once to count unmatched names and once more to join them.
Fix: The cleaned names and the unmatched names are written to the checkpoint folder once, and the later steps read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2853 -> 322 s, shuffle 0.20 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.42 GB, longest task 118 -> 6 s, peak JVM execution memory of a task 204 -> 168 MB; at 6 GB of input CPU 14466 -> 642 s, shuffle 1.26 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.50 GB, longest task 129 -> 10 s, peak JVM execution memory of a task 208 -> 168 MB; with hot keys, at 1 GB of input CPU 2723 -> 303 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.40 GB, longest task 108 -> 7 s, peak JVM execution memory of a task 204 -> 168 MB.

@@ -23,6 +23,7 @@ from tillmatch.operators.candidates import bounded_count
 from tillmatch.operators.fanout import attach, join_null_safe
 from tillmatch.plans.matching import ALNUM, FUZZY_KEY, MatchRun, acceptance_flag
 from tillmatch.plans.prepare import name_rows, prepare_catalog, tag_brand
+from tillmatch.session import cut_lineage
 from tillmatch.sources.tables import Tables
 
 
@@ -168,10 +169,14 @@ def token_overlap_join(pos_names: DataFrame, catalog: DataFrame, cfg: MatchConfi
 
 
 def unmatched_names(pos_names: DataFrame, catalog: DataFrame, cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Prepared lines whose cleaned name shares no significant token with any cleaned SKU."""
-    groups = cleaned_name_groups(pos_names)
+    """Prepared lines whose cleaned name shares no significant token with any cleaned SKU.
+
+    Both per-name tables are used twice and are cut from their lineage, so
+    each distinct name is cleaned and compared once.
+    """
+    groups = cut_lineage(cleaned_name_groups(pos_names))
     matched = token_overlap_pairs(groups, prepare_catalog(catalog), cfg).select("clean_name").distinct()
-    lonely = groups.join(matched, "clean_name", "left_anti").select("product_name", "_n", "clean_name")
+    lonely = cut_lineage(groups.join(matched, "clean_name", "left_anti").select("product_name", "_n", "clean_name"))
     rows = pos_names.where(F.col("product_name").isNotNull()).select(
         F.col("line_id").cast("long").alias("product_id"), "product_name"
     )
