@@ -2,6 +2,7 @@
 
 import pytest
 
+from tillmatch.config import DEFAULT_CONFIG
 from tillmatch.plans import audit
 
 
@@ -26,3 +27,22 @@ def test_each_name_is_cleaned_once_for_all_its_lines(lines, catalog):
         (7, "sprayer", "sprayer"), (8, "", ""), (9, "  ", " "), (None, "sprayer", "sprayer")], key=str)
     # lines are only read and joined: cleaned texts come with the table of different names
     assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_to_review_come_from_names_cleaned_once(lines, catalog):
+    pairs = audit.token_overlap_join(lines, catalog)
+    sample = audit.review_sample(pairs)
+    assert sorted(map(tuple, sample.collect())) == [("urea 25 kg", "urea 50 kg")]
+    # catalog texts are cleaned here, names are not
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" in plan and "lower(product_name" not in plan
+
+
+def test_names_are_spread_by_the_pairs_they_can_make(spark):
+    names = spark.createDataFrame([(f"urea {i}",) for i in range(40)] + [("urea 1",), ("",), (None,)], "clean_name string")
+    skus = spark.createDataFrame([(f"urea {i} kg",) for i in range(10)] + [("urea 1 kg",), (None,)], "clean_sku string")
+    pairs = audit.token_overlap_pairs(names, skus, DEFAULT_CONFIG.with_(pairs_per_task=20))
+    assert sorted(map(tuple, pairs.collect())) == sorted((f"urea {i}", f"urea {k} kg") for i in range(40) for k in range(10))
+    assert pairs.rdd.getNumPartitions() == 21
+    shuffled = audit.token_overlap_pairs(names, skus, DEFAULT_CONFIG.with_(broadcast_max_rows=5))
+    assert sorted(shuffled.collect()) == sorted(pairs.collect())

Clean names once and spread their pairs (review_sample)

Symptom: review_sample spent 795 CPU seconds per GB of sales lines to draw 20 pairs, and one of its tasks held 504 MB.
Evidence: Only name texts were needed, so Spark dropped the grouping by raw name and cleaned all 3.3 million lines instead of 67,204 different names; the names then shared 4 tasks by their few bytes, though they make 5.2 million pairs with the catalog.
Fix: The cleaned names are written to the checkpoint folder before they are paired, and are spread over tasks by the number of pairs they can make.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1436 -> 312 s, shuffle 0.03 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 112 -> 5 s, peak JVM execution memory of a task 1141 -> 185 MB; at 6 GB of input CPU 7288 -> 687 s, shuffle 0.23 -> 0.43 GB, spill 3.87 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 123 -> 10 s, peak JVM execution memory of a task 2014 -> 185 MB; with hot keys, at 1 GB of input CPU 1404 -> 283 s, shuffle 0.03 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 107 -> 5 s, peak JVM execution memory of a task 1275 -> 185 MB.

@@ -19,7 +19,7 @@ from tillmatch.functions import text as T
 from tillmatch.functions import text_sql as S
 from tillmatch.functions.fuzzy import partial_ratio
 from tillmatch.functions.tokens import significant_tokens, word_tokens
-from tillmatch.operators.candidates import bounded_count
+from tillmatch.operators.candidates import bounded_count, spread_keys
 from tillmatch.operators.fanout import attach, join_null_safe
 from tillmatch.plans.matching import ALNUM, FUZZY_KEY, MatchRun, acceptance_flag
 from tillmatch.plans.prepare import name_rows, prepare_catalog, tag_brand
@@ -148,23 +148,30 @@ def token_overlap_pairs(clean_names: DataFrame, clean_skus: DataFrame,
 
     The SKU side is a catalog-sized table; it is broadcast when its row count
     is within ``broadcast_max_rows`` and joined by a shuffle on the token
-    otherwise.  With the broadcast, names stay hash-partitioned on
-    ``clean_name`` from their ``distinct``, so the final ``distinct`` adds no
-    shuffle.
+    otherwise.  With the broadcast, names are first spread by the number of
+    pairs they can make, as few short names make many pairs; they stay
+    hash-partitioned on ``clean_name``, so neither ``distinct`` adds a shuffle.
     """
-    names = clean_names.select("clean_name").where(F.col("clean_name").isNotNull()).distinct()
-    name_tok = names.select(
-        "clean_name", F.explode(F.array_distinct(significant_tokens("clean_name", cfg))).alias("_tok")
-    )
+    names = clean_names.select("clean_name").where(F.col("clean_name").isNotNull())
     skus = clean_skus.select("clean_sku").where(F.col("clean_sku").isNotNull()).distinct()
     sku_tok = skus.select("clean_sku", F.explode(F.array_distinct(word_tokens("clean_sku"))).alias("_tok"))
-    if bounded_count(skus, cfg.broadcast_max_rows) <= cfg.broadcast_max_rows:
+    n_skus = bounded_count(skus, cfg.broadcast_max_rows)
+    if n_skus <= cfg.broadcast_max_rows:
         sku_tok = F.broadcast(sku_tok)
+        names = spread_keys(names, ["clean_name"], n_skus, cfg)
+    name_tok = names.distinct().select(
+        "clean_name", F.explode(F.array_distinct(significant_tokens("clean_name", cfg))).alias("_tok")
+    )
     return name_tok.join(sku_tok, "_tok").select("clean_name", "clean_sku").distinct()
 
 
 def token_overlap_join(pos_names: DataFrame, catalog: DataFrame, cfg: MatchConfig = DEFAULT_CONFIG) -> DataFrame:
-    names = cleaned_name_groups(pos_names).select("clean_name")
+    """``token_overlap_pairs`` of all names and SKUs.
+
+    The names are cut from their lineage: Spark would otherwise leave out the
+    grouping by raw name, as only texts are needed, and clean every line.
+    """
+    names = cut_lineage(cleaned_name_groups(pos_names).select("clean_name"))
     return token_overlap_pairs(names, prepare_catalog(catalog), cfg)
 
 
