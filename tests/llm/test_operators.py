@@ -6,6 +6,7 @@ from base64 import b32encode
 from collections import Counter
 from hashlib import sha1
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -71,8 +72,8 @@ def test_near_copies_form_groups(spark, texts):
 
 def test_repeated_starts_at_any_length():
     rng = random.Random(2)
-    for size in (3, 5, 9):
-        many = [bytes(rng.choices(b"ab\xff", k=rng.randint(1, 60))) for _ in range(10)] + [b"abab" * 9]
+    for size, letters in ((2, b"ab"), (3, b"ab\xff"), (4, b"ab\xff"), (5, b"a\0b"), (8, b"ab"), (9, b"ab\xff")):
+        many = [bytes(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(10)] + [b"abab" * 9]
         seen = Counter(t[i:i + size] for t in many for i in range(len(t) - size + 1))
         want = [[i for i in range(len(t) - size + 1) if seen[t[i:i + size]] > 1] for t in many]
         assert [found.tolist() for found in repeated_starts(many, size)] == want
@@ -80,6 +81,15 @@ def test_repeated_starts_at_any_length():
         assert [found.tolist() for found in repeated_windows([many[i] for i in long], size)] == [want[i] for i in long]
 
 
+def test_suffixes_are_sorted_by_two_bytes_at_once(monkeypatch):
+    rng, sorts, argsort = random.Random(5), [], np.argsort
+    passage = bytes(rng.choices(b"abcdefgh ", k=300))
+    monkeypatch.setattr(np, "argsort", lambda *args, **kwargs: sorts.append(1) or argsort(*args, **kwargs))
+    found = repeated_starts([b"1" + passage, passage + b"2", b"3" * 150], 200)
+    assert [f.tolist() for f in found] == [[*range(1, 102)], [*range(101)], []]
+    assert 100 <= len(sorts) < 150
+
+
 @pytest.mark.parametrize("crowd", [10_000, 1])
 def test_repeated_passages_are_cut(spark, texts, crowd):
     got = remove_repeats(documents(spark, texts), crowd=crowd).collect()
