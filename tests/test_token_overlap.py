@@ -43,6 +43,7 @@ def test_names_are_spread_by_the_pairs_they_can_make(spark):
     skus = spark.createDataFrame([(f"urea {i} kg",) for i in range(10)] + [("urea 1 kg",), (None,)], "clean_sku string")
     pairs = audit.token_overlap_pairs(names, skus, DEFAULT_CONFIG.with_(pairs_per_task=20))
     assert sorted(map(tuple, pairs.collect())) == sorted((f"urea {i}", f"urea {k} kg") for i in range(40) for k in range(10))
-    assert pairs.rdd.getNumPartitions() == 21
+    # 43 rows of names with up to 10 pairs each, 20 in a task
+    assert pairs.rdd.getNumPartitions() == 22
     shuffled = audit.token_overlap_pairs(names, skus, DEFAULT_CONFIG.with_(broadcast_max_rows=5))
     assert sorted(shuffled.collect()) == sorted(pairs.collect())

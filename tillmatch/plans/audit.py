Group equal names before they are spread (review_sample, unmatched_names)

Symptom: After names were spread by their pairs, the largest task of unmatched_names held 119 MB, where it had held 102 MB.
Evidence: Equal cleaned names were grouped in the same tasks that pair them, so those tasks held one more hash table.
Fix: Equal names are grouped first, and only different ones are spread and paired.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1436 -> 312 s, shuffle 0.03 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 112 -> 5 s, peak JVM execution memory of a task 1141 -> 185 MB; at 6 GB of input CPU 7288 -> 687 s, shuffle 0.23 -> 0.43 GB, spill 3.87 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 123 -> 10 s, peak JVM execution memory of a task 2014 -> 185 MB; with hot keys, at 1 GB of input CPU 1404 -> 283 s, shuffle 0.03 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 107 -> 5 s, peak JVM execution memory of a task 1275 -> 185 MB.

@@ -150,16 +150,17 @@ def token_overlap_pairs(clean_names: DataFrame, clean_skus: DataFrame,
     is within ``broadcast_max_rows`` and joined by a shuffle on the token
     otherwise.  With the broadcast, names are first spread by the number of
     pairs they can make, as few short names make many pairs; they stay
-    hash-partitioned on ``clean_name``, so neither ``distinct`` adds a shuffle.
+    hash-partitioned on ``clean_name``, so the final ``distinct`` adds no
+    shuffle.
     """
-    names = clean_names.select("clean_name").where(F.col("clean_name").isNotNull())
+    names = clean_names.select("clean_name").where(F.col("clean_name").isNotNull()).distinct()
     skus = clean_skus.select("clean_sku").where(F.col("clean_sku").isNotNull()).distinct()
     sku_tok = skus.select("clean_sku", F.explode(F.array_distinct(word_tokens("clean_sku"))).alias("_tok"))
     n_skus = bounded_count(skus, cfg.broadcast_max_rows)
     if n_skus <= cfg.broadcast_max_rows:
         sku_tok = F.broadcast(sku_tok)
-        names = spread_keys(names, ["clean_name"], n_skus, cfg)
-    name_tok = names.distinct().select(
+        names = spread_keys(names, ["clean_name"], n_skus, cfg, n_keys=clean_names.count())
+    name_tok = names.select(
         "clean_name", F.explode(F.array_distinct(significant_tokens("clean_name", cfg))).alias("_tok")
     )
     return name_tok.join(sku_tok, "_tok").select("clean_name", "clean_sku").distinct()
